@@ -78,14 +78,22 @@ def digit_age(c: str | Column = "PRSN_AGE") -> Column:
     return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
 
 
-def _normal_form(text: str | None) -> str | None:
-    if text is None:
-        return None
-    folded = unicodedata.normalize("NFKC", text)
-    return " ".join(folded.split()).upper()
+def normal_form(text: str) -> str:
+    """NFKC, white-space runs to one space, trimmed, upper-cased."""
+    return " ".join(unicodedata.normalize("NFKC", text).split()).upper()
 
 
-@F.pandas_udf(T.StringType())
-def normal_text(texts: pd.Series) -> pd.Series:
-    """NFKC, white-space runs to one space, trimmed, upper-cased."""
-    return texts.map(_normal_form, na_action="ignore")
+def normal_text(c: str | Column) -> Column:
+    """``normal_form`` of a text column, as an Arrow-batched pandas UDF; NULL stays NULL.
+
+    The batch function is built here rather than at module level so that it
+    ships to the Python workers by value, with no need for this package to
+    be installed on them.
+    """
+
+    def fold(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return texts.map(lambda t: " ".join(ud.normalize("NFKC", t).split()).upper(), na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())(col_of(c))

@@ -13,8 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import charges as C
+from crashlens.plans import estimates as E
+from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
+from crashlens.plans import rollups as U
 from crashlens.plans import variants as V
+from crashlens.plans import vehicles as W
 from crashlens.session import shared_folder
 from crashlens.sources.tables import CrashTables, load_folder, table_row_counts
 
@@ -123,3 +128,136 @@ def variant_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
 def crash_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole report job, storing ten result folders below the shared folder."""
     return R.run_reports(spark, _tables(spark, folder), output_folder(spark, "reports"))
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.table_profile(_tables(spark, folder))
+
+
+def sentinel_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.sentinel_value_counts(_tables(spark, folder))
+
+
+def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.repeated_rows(_tables(spark, folder))
+
+
+def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unit_key_conflicts(_tables(spark, folder).units)
+
+
+def person_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.person_key_conflicts(_tables(spark, folder).persons)
+
+
+def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.orphan_child_rows(_tables(spark, folder))
+
+
+def damage_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.damage_level_distribution(_tables(spark, folder).units)
+
+
+def deduplicated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write deduplicated copies of the six extracts below the shared folder."""
+    return Q.deduplicated_tables(spark, _tables(spark, folder), output_folder(spark, "deduplicated"))
+
+
+def csv_extract_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six extracts as CSV below the shared folder and read them back."""
+    return Q.csv_extract_roundtrip(spark, _tables(spark, folder), output_folder(spark, "csv_extracts"))
+
+
+def crash_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.crash_rollup(t.units, t.persons, t.charges, t.damages)
+
+
+def unit_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.unit_drivers(t.units, t.persons)
+
+
+def injury_severity_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.injury_severity_by_body_style(t.units, t.persons)
+
+
+def crash_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.crash_size_distribution(t.units, t.persons)
+
+
+def unit_person_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.unit_person_count_check(t.units, t.persons)
+
+
+def casualty_make_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return U.casualty_make_ranking(_tables(spark, folder).units)
+
+
+def top_makes_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return U.top_makes_per_body_style(_tables(spark, folder).units)
+
+
+def frequent_unit_states(spark: SparkSession, folder: str) -> DataFrame:
+    return U.frequent_unit_states(_tables(spark, folder).units)
+
+
+def frequent_unit_colours(spark: SparkSession, folder: str) -> DataFrame:
+    return U.frequent_unit_colours(_tables(spark, folder).units)
+
+
+def speeding_charges_by_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.speeding_charges_by_licence_state(t.charges, t.persons)
+
+
+def contributing_factor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return U.contributing_factor_counts(_tables(spark, folder).units)
+
+
+def hit_and_run_by_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
+    return U.hit_and_run_by_vehicle_state(_tables(spark, folder).units)
+
+
+def killed_by_restraint(spark: SparkSession, folder: str) -> DataFrame:
+    return U.killed_by_restraint(_tables(spark, folder).persons)
+
+
+def licence_codes_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.licence_codes_by_class(t.persons, t.endorsements, t.restrictions)
+
+
+def normalized_charge_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return C.normalized_charge_counts(_tables(spark, folder).charges)
+
+
+def speeding_offence_classification(spark: SparkSession, folder: str) -> DataFrame:
+    return C.speeding_offence_classification(_tables(spark, folder).charges)
+
+
+def approx_distinct_crashes_by_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_distinct_crashes_by_licence_state(_tables(spark, folder).persons)
+
+
+def approx_distinct_vehicles_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_distinct_vehicles_by_make(_tables(spark, folder).units)
+
+
+def approx_frequent_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_frequent_makes(_tables(spark, folder).units)
+
+
+def approx_age_quartiles_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_age_quartiles_by_severity(_tables(spark, folder).persons)
+
+
+def shared_vehicle_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return W.shared_vehicle_crash_groups(spark, _tables(spark, folder).units)
+
+
+def vehicle_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return W.vehicle_entity_resolution(spark, _tables(spark, folder).units)
