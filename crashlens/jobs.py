@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import charges as C
 from crashlens.plans import estimates as E
+from crashlens.plans import model as M
 from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
 from crashlens.plans import rollups as U
@@ -261,3 +262,9 @@ def shared_vehicle_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return W.vehicle_entity_resolution(spark, _tables(spark, folder).units)
+
+
+def fatality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the fatality model, store it below the shared folder, score held-out persons."""
+    t = _tables(spark, folder)
+    return M.fatality_classifier(t.persons, t.units, output_folder(spark, "fatality_model"))
