@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from crashlens import schemas as S
 
 # Reader options that keep CSV text exactly as written: quotes doubled inside
-# quoted fields, embedded newlines, outer spaces, an empty quoted field as ''.
+# quoted fields, embedded newlines and outer spaces.  An empty unquoted field
+# is NULL and a quoted one ("") is the empty string: the parser hands the
+# former over as ``nullValue``, so that must be a text no field holds (NUL)
+# rather than the default '', which would turn both into NULL.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
