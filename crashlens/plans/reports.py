@@ -121,6 +121,7 @@ def run_reports(
     once it is repeated.  Results bounded by a ranking are written as one
     file in rank order; the others are written in parallel.
     """
+    tables.by_name()  # all six extracts must open and validate, the two unused ones included
     results = analysis_results(tables)
     stored = {}
     for n in sorted(results):

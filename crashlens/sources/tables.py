@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,39 +77,59 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     return conform(reader.load(path), table)
 
 
-@dataclass(frozen=True)
 class CrashTables:
-    """The six extracts of one data set, as lazy DataFrames."""
+    """The six extracts of one data set, as lazy DataFrames.
 
-    units: DataFrame
-    persons: DataFrame
-    charges: DataFrame
-    damages: DataFrame
-    endorsements: DataFrame
-    restrictions: DataFrame
+    Each extract is opened on first use, so a job that reads one table
+    touches only that table's files (opening Parquet reads a footer for the
+    schema, a small job of its own).
+    """
+
+    def __init__(self, frames: dict[str, Callable[[], DataFrame] | DataFrame]):
+        self._frames = dict(frames)
+
+    def table(self, name: str) -> DataFrame:
+        frame = self._frames[name]
+        if callable(frame):
+            frame = frame()
+            self._frames[name] = frame
+        return frame
+
+    @property
+    def units(self) -> DataFrame:
+        return self.table(S.UNITS)
+
+    @property
+    def persons(self) -> DataFrame:
+        return self.table(S.PERSONS)
+
+    @property
+    def charges(self) -> DataFrame:
+        return self.table(S.CHARGES)
+
+    @property
+    def damages(self) -> DataFrame:
+        return self.table(S.DAMAGES)
+
+    @property
+    def endorsements(self) -> DataFrame:
+        return self.table(S.ENDORSEMENTS)
+
+    @property
+    def restrictions(self) -> DataFrame:
+        return self.table(S.RESTRICTIONS)
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            S.UNITS: self.units,
-            S.PERSONS: self.persons,
-            S.CHARGES: self.charges,
-            S.DAMAGES: self.damages,
-            S.ENDORSEMENTS: self.endorsements,
-            S.RESTRICTIONS: self.restrictions,
-        }
+        return {name: self.table(name) for name in S.TABLE_NAMES}
 
 
 def load_tables(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet", options: dict | None = None) -> CrashTables:
-    """Bind the six extracts to their paths; nothing is scanned until used."""
-    frames = {name: read_table(spark, paths[name], name, fmt, options) for name in S.TABLE_NAMES}
-    return CrashTables(
-        units=frames[S.UNITS],
-        persons=frames[S.PERSONS],
-        charges=frames[S.CHARGES],
-        damages=frames[S.DAMAGES],
-        endorsements=frames[S.ENDORSEMENTS],
-        restrictions=frames[S.RESTRICTIONS],
-    )
+    """Bind the six extracts to their paths; each is opened when first used."""
+
+    def opener(name: str) -> Callable[[], DataFrame]:
+        return lambda: read_table(spark, paths[name], name, fmt, options)
+
+    return CrashTables({name: opener(name) for name in S.TABLE_NAMES})
 
 
 def load_folder(spark: SparkSession, base: str, fmt: str = "parquet", options: dict | None = None) -> CrashTables:

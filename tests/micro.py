@@ -74,10 +74,12 @@ def micro_tables(spark):
     empty_endorse = spark.createDataFrame([], S.declared_schema(S.ENDORSEMENTS))
     empty_restrict = spark.createDataFrame([], S.declared_schema(S.RESTRICTIONS))
     return CrashTables(
-        units=frame(spark, UNITS, S.UNITS),
-        persons=frame(spark, PERSONS, S.PERSONS),
-        charges=frame(spark, CHARGES, S.CHARGES),
-        damages=frame(spark, DAMAGES, S.DAMAGES),
-        endorsements=empty_endorse,
-        restrictions=empty_restrict,
+        {
+            S.UNITS: frame(spark, UNITS, S.UNITS),
+            S.PERSONS: frame(spark, PERSONS, S.PERSONS),
+            S.CHARGES: frame(spark, CHARGES, S.CHARGES),
+            S.DAMAGES: frame(spark, DAMAGES, S.DAMAGES),
+            S.ENDORSEMENTS: empty_endorse,
+            S.RESTRICTIONS: empty_restrict,
+        }
     )
