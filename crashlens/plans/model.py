@@ -76,10 +76,14 @@ def fatality_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
     )
 
 
+def training_examples(examples: DataFrame, modulus: int = 5) -> DataFrame:
+    """The persons a model may learn from: those outside the held-out crashes."""
+    return examples.where(~held_out(examples, modulus))
+
+
 def train_fatality_model(examples: DataFrame, model_path: str, modulus: int = 5) -> PipelineModel:
     """Fit on persons outside the held-out crashes and store the model at ``model_path``."""
-    training = examples.where(~held_out(examples, modulus))
-    model = fatality_pipeline().fit(training)
+    model = fatality_pipeline().fit(training_examples(examples, modulus))
     model.write().overwrite().save(model_path)
     return model
 
