@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.ranking import top_k
@@ -71,15 +71,18 @@ def keep_frequent_values(df: DataFrame, column: str, source: DataFrame, k: int,
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` with a match in ``keys_df`` (each row once, whatever the matches)."""
-    return df.join(keys_df, _as_list(on), "left_semi")
+    """Rows of ``df`` with a match in ``keys_df`` (each row once, whatever the matches).
 
+    The key side is reduced to distinct keys first, a map-side combined
+    aggregation, so a key repeated across many rows is shuffled once per
+    partition rather than once per row.
+    """
+    on_cols = _as_list(on)
+    return df.join(keys_df.select(*on_cols).distinct(), on_cols, "left_semi")
 
-def anti_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` without a match in ``keys_df``."""
-    return df.join(keys_df, _as_list(on), "left_anti")
 
+def anti_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` without a match in ``keys_df`` (key side reduced to distinct keys)."""
+    on_cols = _as_list(on)
+    return df.join(keys_df.select(*on_cols).distinct(), on_cols, "left_anti")
 
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """A join condition equating ``columns`` with NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schemas as S
 from crashlens.functions.columns import any_of, contains_any, damage_above_as_text, not_in, valid_licence
-from crashlens.operators.joins import count_pairs, keep_frequent_values
+from crashlens.operators.joins import count_pairs, keep_frequent_values, semi_join
 from crashlens.operators.ranking import rank_slice, sort_descending, top_k, top_per_group
 
 
@@ -77,9 +77,9 @@ LIMIT 5
 
 def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per (hit-and-run crash, valid licence type held by anyone in it)."""
-    hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID")
+    hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y")
     licences = persons.where(valid_licence()).select("CRASH_ID", "DRVR_LIC_TYPE_ID").distinct()
-    return licences.join(hit_and_run, "CRASH_ID", "left_semi").select("CRASH_ID", F.lit("Y").alias("VEH_HNR_FL"))
+    return semi_join(licences, hit_and_run, "CRASH_ID").select("CRASH_ID", F.lit("Y").alias("VEH_HNR_FL"))
 
 
 LICENSED_HIT_AND_RUN_SQL = """
