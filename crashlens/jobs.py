@@ -268,3 +268,8 @@ def fatality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train the fatality model, store it below the shared folder, score held-out persons."""
     t = _tables(spark, folder)
     return M.fatality_classifier(t.persons, t.units, output_folder(spark, "fatality_model"))
+
+
+def speeding_makes_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return C.speeding_makes_cleaned(t.charges, t.persons, t.units)

@@ -212,12 +212,21 @@ WHERE ((u.VEH_DMAG_SCL_1_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_1_ID NOT IN ('NA',
 """
 
 
-def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, k: int = 5, states: int = 25, colours: int = 10) -> DataFrame:
+def speeding_makes(
+    charges: DataFrame,
+    persons: DataFrame,
+    units: DataFrame,
+    k: int = 5,
+    states: int = 25,
+    colours: int = 10,
+    speed_text: str = "SPEED",
+) -> DataFrame:
     """Top makes by (charge, person, unit) triples of a crash: speeding charge, licensed
-    person, unit of a common colour and licence state."""
+    person, unit of a common colour and licence state.  A charge is speeding when
+    its text contains ``speed_text``; pass '' for charges already selected."""
     common = keep_frequent_values(units, "VEH_LIC_STATE_ID", units, states, S.VEHICLE_CODE_SENTINELS)
     common = keep_frequent_values(common, "VEH_COLOR_ID", units, colours, S.VEHICLE_CODE_SENTINELS)
-    speeding = charges.where(F.col("CHARGE").contains("SPEED"))
+    speeding = charges.where(F.col("CHARGE").contains(speed_text)) if speed_text else charges
     licensed = persons.where(valid_licence())
     counts = count_pairs([(speeding, None), (licensed, None), (common, "VEH_MAKE_ID")])
     return top_k(counts, "count", "VEH_MAKE_ID", k)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import normal_text
+from crashlens.plans.analyses import speeding_makes
 
 
 
@@ -76,3 +77,15 @@ def speeding_offence_classification(charges: DataFrame) -> DataFrame:
     return crashes.join(texts, "offence_kind", "left").select(
         "offence_kind", "charge_rows", F.coalesce("distinct_texts", F.lit(0)).alias("distinct_texts"), "crashes"
     )
+
+
+def speeding_makes_cleaned(charges: DataFrame, persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
+    """Analysis 10 with speeding read from cleaned charge text.
+
+    Identical to the coded analysis except that a charge counts as speeding
+    when its offence kind is 'speeding' (case, spacing, Unicode form and
+    Spanish wording folded), not when its raw text contains 'SPEED'.  Set
+    beside the coded result, it shows which makes the literal test misses.
+    """
+    speeding = classified_charges(charges).where(F.col("offence_kind") == "speeding").drop("charge_normal", "offence_kind")
+    return speeding_makes(speeding, persons, units, k, speed_text="")

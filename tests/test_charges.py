@@ -44,3 +44,12 @@ def test_offence_kinds(spark):
     }
     summary = {r.offence_kind: (r.charge_rows, r.crashes) for r in C.speeding_offence_classification(df).collect()}
     assert summary == {"speeding": (2, 1), "alcohol": (2, 1), "licence": (2, 1), "insurance": (2, 1), "other": (2, 1)}
+
+
+def test_speeding_makes_cleaned(spark):
+    from tests.micro import micro_tables
+
+    t = micro_tables(spark)
+    got = [tuple(r) for r in C.speeding_makes_cleaned(t.charges, t.persons, t.units).collect()]
+    # The lower-case charge of crash 5 now counts, so AUDI joins; it ties with NA and sorts first.
+    assert got == [("FORD", 6), ("HONDA", 6), ("AUDI", 1), ("NA", 1)]
