@@ -33,6 +33,7 @@ def test_filters_reach_the_scan(results):
 def test_building_starts_no_job(spark, small_folder):
     tracker = spark.sparkContext.statusTracker()
     tables = load_folder(spark, small_folder)
+    tables.by_name()
     before = len(tracker.getJobIdsForGroup())
     R.analysis_results(tables)
     R.asked_results(tables)
