@@ -67,15 +67,19 @@ def classified_charges(charges: DataFrame) -> DataFrame:
 
 
 def speeding_offence_classification(charges: DataFrame) -> DataFrame:
-    """Charge rows, distinct cleaned texts and crashes per offence kind."""
-    classified = classified_charges(charges)
-    per_crash = classified.groupBy("offence_kind", "CRASH_ID").agg(F.count(F.lit(1)).alias("_rows"))
-    crashes = per_crash.groupBy("offence_kind").agg(F.sum("_rows").alias("charge_rows"), F.count(F.lit(1)).alias("crashes"))
-    texts = classified.where(F.col("charge_normal").isNotNull()).groupBy("offence_kind").agg(
-        F.count_distinct("charge_normal").alias("distinct_texts")
-    )
-    return crashes.join(texts, "offence_kind", "left").select(
-        "offence_kind", "charge_rows", F.coalesce("distinct_texts", F.lit(0)).alias("distinct_texts"), "crashes"
+    """Charge rows, distinct cleaned texts and crashes per offence kind.
+
+    Charges are first counted per (crash, raw text); those counts meet the
+    classified distinct texts in one join, and a single aggregation per kind
+    gives all three figures.
+    """
+    per_crash_text = charges.groupBy("CRASH_ID", "CHARGE").agg(F.count(F.lit(1)).alias("_rows"))
+    kinds = raw_charge_texts(charges).select("CHARGE", "charge_normal", offence_kind(F.col("charge_normal")).alias("offence_kind"))
+    joined = per_crash_text.join(kinds, "CHARGE", "left").withColumn("offence_kind", F.coalesce("offence_kind", F.lit("other")))
+    return joined.groupBy("offence_kind").agg(
+        F.sum("_rows").alias("charge_rows"),
+        F.count_distinct("charge_normal").alias("distinct_texts"),
+        F.count_distinct("CRASH_ID").alias("crashes"),
     )
 
 
