@@ -28,3 +28,13 @@ def test_ranked_results_written_in_rank_order(spark, small_folder):
     assert keys == sorted(keys)
     parts = [p for p in os.listdir(f"{root}/5") if p.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_command_line(spark, small_folder, capsys):
+    from crashlens.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert main(["--extracts", small_folder, "--output", root]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[0].startswith("1.1\t")
+    assert sorted(os.listdir(root)) == sorted(str(n) for n in range(1, 11))
