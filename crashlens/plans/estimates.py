@@ -10,7 +10,7 @@ groups are small by construction, so the recount is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import digit_age, valid_vin
@@ -63,14 +63,16 @@ GROUP BY 1
 def approx_frequent_makes(units: DataFrame, share: float = 0.01) -> DataFrame:
     """Makes holding at least ``share`` of all unit rows, with their row counts.
 
-    Counting per make is one hash aggregation combined on the map side,
-    bounded by the number of distinct makes; the table total comes from a
-    scalar subquery, so no row is paired with the total by a join.  The
+    One scan: rows are counted per make (NULL included) in a hash
+    aggregation combined on the map side, so its state is bounded by the
+    number of distinct makes; the table total is the sum of those per-make
+    counts, over a window on the aggregated rows (one row per make).  The
     counts are exact, which meets any error bound.
     """
-    total = units.agg(F.count(F.lit(1))).scalar()
-    counts = units.where(F.col("VEH_MAKE_ID").isNotNull()).groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= F.lit(share) * total).select(
+    counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy())
+    with_total = counts.withColumn("_total", total)
+    return with_total.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("_rows") >= F.lit(share) * F.col("_total"))).select(
         "VEH_MAKE_ID", F.col("_rows").cast("double").alias("rows_estimate")
     )
 
