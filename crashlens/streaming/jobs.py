@@ -37,10 +37,16 @@ def table_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New files of one extract in ``folder`` as a stream with the declared types."""
+    """New files of one extract in ``folder`` as a stream with the declared types.
+
+    A stream needs its schema before any file lands, so the declared layout
+    is given up front.  Parquet binds it by name; for CSV each file's header
+    is checked against the declared names (``enforceSchema`` off), so a file
+    with reordered columns fails instead of being read into the wrong ones.
+    """
     reader = spark.readStream.format(fmt).schema(S.declared_schema(table))
     if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform(reader.load(folder), table)

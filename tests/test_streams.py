@@ -121,3 +121,12 @@ def test_restart_without_new_files_changes_nothing(spark, micro):
         J.speed_charges_stream(J.table_stream(spark, f"{root}/part_*", S.CHARGES), out, ck).awaitTermination()
     got = _rows(J.speed_charges_current(spark, out))
     assert got == _rows(U.crash_charge_summary(charges))
+
+
+def test_csv_stream_checks_headers(spark, micro):
+    from crashlens.sources.sinks import write_table
+
+    root, out, ck = _scratch(), _scratch(), _scratch()
+    write_table(micro[S.CHARGES], f"{root}/part_0", "csv")
+    J.speed_charges_stream(J.table_stream(spark, f"{root}/part_*", S.CHARGES, "csv"), out, ck).awaitTermination()
+    assert _rows(J.speed_charges_current(spark, out)) == _rows(U.crash_charge_summary(micro[S.CHARGES]))
