@@ -273,3 +273,7 @@ def fatality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def speeding_makes_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return C.speeding_makes_cleaned(t.charges, t.persons, t.units)
+
+
+def casualty_rate_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return U.casualty_rate_by_make(_tables(spark, folder).units)

@@ -232,6 +232,32 @@ FROM (
 """
 
 
+def casualty_rate_by_make(units: DataFrame) -> DataFrame:
+    """Casualties per unit row for every known make, beside the totals.
+
+    Totals favour common makes; the rate per unit row compares makes by how
+    badly their crashes go rather than by how many of them crash.  A row
+    with either count NULL adds nothing to the casualties, as in the
+    analyses; the rate divides by all unit rows of the make.
+    """
+    totals = make_casualties(units)
+    return totals.select(
+        "VEH_MAKE_ID",
+        "unit_rows",
+        "casualties",
+        (F.col("casualties").cast("double") / F.col("unit_rows")).alias("casualties_per_unit"),
+    )
+
+
+CASUALTY_RATE_BY_MAKE_SQL = """
+SELECT VEH_MAKE_ID, COUNT(*) AS unit_rows, CAST(SUM(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS BIGINT) AS casualties,
+       CAST(SUM(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS DOUBLE) / COUNT(*) AS casualties_per_unit
+FROM crash_units
+WHERE VEH_MAKE_ID IS NOT NULL AND VEH_MAKE_ID NOT IN ('NA', 'UNKNOWN')
+GROUP BY 1
+"""
+
+
 def top_makes_per_body_style(units: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` commonest makes within each body style."""
     counts = (
