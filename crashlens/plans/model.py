@@ -12,6 +12,7 @@ the executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -82,8 +83,17 @@ def training_examples(examples: DataFrame, modulus: int = 5) -> DataFrame:
 
 
 def train_fatality_model(examples: DataFrame, model_path: str, modulus: int = 5) -> PipelineModel:
-    """Fit on persons outside the held-out crashes and store the model at ``model_path``."""
-    model = fatality_pipeline().fit(training_examples(examples, modulus))
+    """Fit on persons outside the held-out crashes and store the model at ``model_path``.
+
+    The training rows are kept (memory, then disk) while the pipeline makes
+    its passes over them: one for string indexing and one per optimiser step.
+    A lost executor's share is rebuilt from the lineage.
+    """
+    training = training_examples(examples, modulus).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fatality_pipeline().fit(training)
+    finally:
+        training.unpersist()
     model.write().overwrite().save(model_path)
     return model
 
