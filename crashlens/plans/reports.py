@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from crashlens import schemas as S
 from crashlens.operators.ranking import rank_order, top_k, with_position
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
@@ -106,35 +110,70 @@ def variant_answer_summary(tables: CrashTables) -> DataFrame:
     return out.select("analysis", "position", "version", "answer")
 
 
+# The extracts each analysis reads.
+ANALYSIS_INPUTS = {
+    1: {S.PERSONS},
+    2: {S.UNITS},
+    3: {S.UNITS, S.PERSONS},
+    4: {S.UNITS, S.PERSONS},
+    5: {S.PERSONS},
+    6: {S.UNITS},
+    7: {S.UNITS, S.PERSONS},
+    8: {S.UNITS, S.PERSONS},
+    9: {S.DAMAGES, S.UNITS},
+    10: {S.CHARGES, S.PERSONS, S.UNITS},
+}
+
+
 def run_reports(
     spark: SparkSession,
     tables: CrashTables,
     output_root: str,
     fmt: str = "csv",
     options: dict | None = None,
+    analyses: Iterable[int] | None = None,
 ) -> DataFrame:
-    """Run the ten analyses, replace result folder ``<output_root>/<n>`` for each, and
-    return the answer summary computed from what was written.
-
-    A rerun recomputes every result from the inputs and overwrites each
-    folder, so a run stopped part-way leaves the same folders as a clean run
-    once it is repeated.  Results bounded by a ranking are written as one
-    file in rank order; the others are written in parallel.
+    """Run the analyses, replace result folder ``<output_root>/<n>`` for each, and
+    return the answer summary of all ten stored results.
+
+    ``analyses`` limits the run to some analyses (default all ten); the other
+    folders must already hold results from an earlier run.  A rerun
+    recomputes from the inputs and overwrites each folder, so a run stopped
+    part-way leaves the same folders as a clean run once it is repeated.
+    Results bounded by a ranking are written as one file in rank order; the
+    others are written in parallel.
     """
     tables.by_name()  # all six extracts must open and validate, the two unused ones included
     results = analysis_results(tables)
+    chosen = set(results) if analyses is None else set(analyses)
     stored = {}
     for n in sorted(results):
-        path = f"{output_root.rstrip('/')}/{n}"
+        path = result_path(output_root, n)
         result = results[n]
-        if n in RANKED_OUTPUTS:
-            write_single_file(result, path, fmt, rank_order(*RANKED_OUTPUTS[n]), options)
-        else:
-            write_table(result, path, fmt, options)
+        if n in chosen:
+            if n in RANKED_OUTPUTS:
+                write_single_file(result, path, fmt, rank_order(*RANKED_OUTPUTS[n]), options)
+            else:
+                write_table(result, path, fmt, options)
         stored[n] = read_result(spark, path, result, fmt, options)
     return answer_summary(stored)
 
 
+def result_path(output_root: str, analysis: int) -> str:
+    return f"{output_root.rstrip('/')}/{analysis}"
+
+
+def missing_results(spark: SparkSession, output_root: str) -> set[int]:
+    """Analyses whose result folder does not exist yet (a path check, no data read)."""
+    missing = set()
+    for n in ANALYSIS_INPUTS:
+        try:
+            spark.read.format("text").load(result_path(output_root, n))
+        except AnalysisException:
+            missing.add(n)
+    return missing
+
+
 def read_result(spark: SparkSession, path: str, like: DataFrame, fmt: str = "csv", options: dict | None = None) -> DataFrame:
     """Read a stored result folder back with the schema of the frame that wrote it."""
     reader = spark.read.format(fmt).schema(like.schema)

@@ -229,17 +229,26 @@ def report_refresh_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Rerun the report job over everything in the six extract folders whenever new
-    files land in any of them, replacing the ten result folders each time."""
+    files land in any of them.
+
+    Each refresh rewrites the result folders of the analyses that read a
+    table with new files, plus any folder not written yet; the others
+    already match the inputs they read.  A micro-batch replayed after a
+    failure rewrites the same folders again, so a restart leaves the same
+    results as one clean run.
+    """
     arrivals = None
     for table in S.TABLE_NAMES:
         files = table_stream(spark, folders[table], table, fmt).select(F.lit(table).alias("table_name"))
         arrivals = files if arrivals is None else arrivals.unionByName(files)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        session = batch.sparkSession
+        landed = {r.table_name for r in batch.select("table_name").distinct().collect()}
+        if not landed:
             return
-        tables = load_tables(batch.sparkSession, folders, fmt)
-        R.run_reports(batch.sparkSession, tables, output_root, output_fmt)
+        stale = {n for n, inputs in R.ANALYSIS_INPUTS.items() if inputs & landed} | R.missing_results(session, output_root)
+        R.run_reports(session, load_tables(session, folders, fmt), output_root, output_fmt, analyses=stale)
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
     return _trigger(writer, available_now).start()

@@ -130,3 +130,21 @@ def test_csv_stream_checks_headers(spark, micro):
     write_table(micro[S.CHARGES], f"{root}/part_0", "csv")
     J.speed_charges_stream(J.table_stream(spark, f"{root}/part_*", S.CHARGES, "csv"), out, ck).awaitTermination()
     assert _rows(J.speed_charges_current(spark, out)) == _rows(U.crash_charge_summary(micro[S.CHARGES]))
+
+
+def test_report_refresh_rewrites_what_changed(spark, micro):
+    from crashlens.plans import reports as R
+    from tests.micro import micro_tables
+
+    tables = micro_tables(spark).by_name()
+    roots = {name: _scratch() for name in tables}
+    folders = {name: f"{root}/part_*" for name, root in roots.items()}
+    out, ck = _scratch(), _scratch()
+    charges = tables[S.CHARGES]
+    # First round: everything but crash 5's charge; second round: only that charge lands.
+    for i, part in enumerate(({**tables, S.CHARGES: charges.where("CRASH_ID <> 5")}, {S.CHARGES: charges.where("CRASH_ID = 5")})):
+        for name, df in part.items():
+            _land(df, roots[name], i)
+        J.report_refresh_stream(spark, folders, out, ck).awaitTermination()
+    got = _rows(J.report_answers(spark, folders, out))
+    assert got == _rows(R.answer_summary(R.analysis_results(micro_tables(spark))))
