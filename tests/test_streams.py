@@ -7,9 +7,11 @@ import pytest
 
 from crashlens import schemas as S
 from crashlens.plans import analyses as A
+from crashlens.plans import reports as R
 from crashlens.plans import rollups as U
+from crashlens.sources.sinks import write_table
 from crashlens.streaming import jobs as J
-from tests.micro import CHARGES, DAMAGES, PERSONS, UNITS, frame
+from tests.micro import CHARGES, DAMAGES, PERSONS, UNITS, frame, micro_tables
 
 
 def _scratch():
@@ -124,8 +126,6 @@ def test_restart_without_new_files_changes_nothing(spark, micro):
 
 
 def test_csv_stream_checks_headers(spark, micro):
-    from crashlens.sources.sinks import write_table
-
     root, out, ck = _scratch(), _scratch(), _scratch()
     write_table(micro[S.CHARGES], f"{root}/part_0", "csv")
     J.speed_charges_stream(J.table_stream(spark, f"{root}/part_*", S.CHARGES, "csv"), out, ck).awaitTermination()
@@ -133,9 +133,6 @@ def test_csv_stream_checks_headers(spark, micro):
 
 
 def test_report_refresh_rewrites_what_changed(spark, micro):
-    from crashlens.plans import reports as R
-    from tests.micro import micro_tables
-
     tables = micro_tables(spark).by_name()
     roots = {name: _scratch() for name in tables}
     folders = {name: f"{root}/part_*" for name, root in roots.items()}
