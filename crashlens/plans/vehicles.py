@@ -85,11 +85,18 @@ def vehicle_records(units: DataFrame) -> DataFrame:
 
 def vin_keys(records: DataFrame) -> DataFrame:
     """Link keys of records with a valid VIN: the VIN itself, and the VIN with one
-    position masked together with make and year, so VINs one typo apart meet."""
+    position masked together with make and year, so VINs one typo apart meet.
+
+    A masked key links anything only when two different VINs produce it, so
+    keys held by one VIN alone (almost all of them) are dropped in one
+    grouped pass before the iterative linking, which then runs over the
+    exact VINs and the few real typo links.
+    """
     with_vin = records.where(F.col("vin").isNotNull())
     exact = with_vin.select("record", F.concat(F.lit("V:"), F.col("vin")).alias("key"))
     masked = with_vin.where(F.col("make").isNotNull() & F.col("year").isNotNull()).select(
         "record",
+        "vin",
         F.explode(
             F.array(
                 *[
@@ -105,7 +112,9 @@ def vin_keys(records: DataFrame) -> DataFrame:
             )
         ).alias("key"),
     )
-    return exact.unionByName(masked)
+    shared = masked.groupBy("key").agg(F.min("vin").alias("_lo"), F.max("vin").alias("_hi")).where(F.col("_lo") != F.col("_hi"))
+    linking = masked.join(shared.select("key"), "key", "left_semi").select("record", "key")
+    return exact.unionByName(linking)
 
 
 def attribute_key() -> F.Column:
