@@ -16,10 +16,14 @@ def shared_vehicle_crash_groups(spark: SparkSession, units: DataFrame) -> DataFr
     """Crashes linked, directly or through a chain, by a valid VIN seen in both.
 
     One row per crash of a group of at least two crashes: the group's
-    smallest crash, its size and its distinct valid VINs.
+    smallest crash, its size and its distinct valid VINs.  Only VINs seen in
+    two or more crashes can link anything, so the iterative linking runs
+    over those alone (found in one grouped pass); the VIN count per group
+    still covers every valid VIN of its crashes.
     """
     links = units.where(valid_vin("VIN")).select(F.col("CRASH_ID").alias("record"), F.col("VIN").alias("key")).distinct()
-    groups = connected_components(spark, links)
+    shared = links.groupBy("key").agg(F.min("record").alias("_lo"), F.max("record").alias("_hi")).where(F.col("_lo") != F.col("_hi"))
+    groups = connected_components(spark, links.join(shared.select("key"), "key", "left_semi"))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     vins = (
         links.join(groups, "record")
