@@ -277,3 +277,8 @@ def speeding_makes_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 def casualty_rate_by_make(spark: SparkSession, folder: str) -> DataFrame:
     return U.casualty_rate_by_make(_tables(spark, folder).units)
+
+
+def state_offence_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return V.state_offence_ranking(t.charges, t.units)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schemas as S
@@ -166,7 +166,7 @@ ALCOHOL_MARKERS = ("ALCOHOL", "DRINKING")
 FACTOR_COLUMNS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID")
 
 
-def alcohol_flag(markers: Sequence[str] = ALCOHOL_MARKERS):
+def alcohol_flag(markers: Sequence[str] = ALCOHOL_MARKERS) -> Column:
     """Either of the first two contributing factors mentions alcohol."""
     return any_of(FACTOR_COLUMNS, lambda c: contains_any(c, markers))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens import schemas as S
 from crashlens.functions.columns import damage_level, is_driver, not_in, valid_licence
 from crashlens.operators.joins import anti_join, count_pairs, frequent_values, semi_join
-from crashlens.operators.ranking import sort_descending, top_k, top_per_group
+from crashlens.operators.ranking import rank_order, sort_descending, top_k, top_per_group, with_position
 from crashlens.plans.analyses import alcohol_flag
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -170,6 +170,32 @@ def state_offences(charges: DataFrame, units: DataFrame) -> DataFrame:
     return states.join(per_crash, "CRASH_ID").groupBy("VEH_LIC_STATE_ID").agg(F.sum("_charges").alias("offences"))
 
 
+def state_offence_ranking(charges: DataFrame, units: DataFrame) -> DataFrame:
+    """Every vehicle licence state with its offences (charge rows of the crashes that
+    involve a unit of the state) and its 1-based rank, most offences first.
+
+    One row per state, a small label domain, so the numbering window runs
+    in one task over the per-state totals.
+    """
+    totals = state_offences(charges, units)
+    return with_position(totals, rank_order("offences", "VEH_LIC_STATE_ID"), "rank").select(
+        "VEH_LIC_STATE_ID", "offences", F.col("rank").cast("int").alias("rank")
+    )
+
+
+STATE_OFFENCE_RANKING_SQL = """
+WITH per_crash AS (SELECT CRASH_ID, COUNT(*) AS n FROM crash_charges GROUP BY CRASH_ID),
+states AS (
+  SELECT DISTINCT CRASH_ID, VEH_LIC_STATE_ID FROM crash_units
+  WHERE VEH_LIC_STATE_ID IS NOT NULL AND VEH_LIC_STATE_ID <> 'NA'
+)
+SELECT s.VEH_LIC_STATE_ID, CAST(SUM(c.n) AS BIGINT) AS offences,
+       CAST(ROW_NUMBER() OVER (ORDER BY SUM(c.n) DESC, s.VEH_LIC_STATE_ID) AS INTEGER) AS rank
+FROM states s JOIN per_crash c ON s.CRASH_ID = c.CRASH_ID
+GROUP BY s.VEH_LIC_STATE_ID
+"""
+
+
 def speeding_makes_as_asked(
     charges: DataFrame,
     persons: DataFrame,

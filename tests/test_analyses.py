@@ -26,6 +26,7 @@ CASES = [
     (jobs.alcohol_zip_codes_as_asked, V.ALCOHOL_ZIP_CODES_AS_ASKED_SQL, True),
     (jobs.insured_heavy_damage_as_asked, V.INSURED_HEAVY_DAMAGE_AS_ASKED_SQL, False),
     (jobs.speeding_makes_as_asked, V.SPEEDING_MAKES_AS_ASKED_SQL, True),
+    (jobs.state_offence_ranking, V.STATE_OFFENCE_RANKING_SQL, False),
 ]
 
 
