@@ -102,7 +102,11 @@ class ByteTokenizer:
         self.kept: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        """Encoding a batch of one spares the places of tokens in the text, which nothing here needs."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self.kept) > KEPT_PIECES:
@@ -116,7 +120,7 @@ class ByteTokenizer:
                     new.append(piece)
         for i in range(0, len(new), 2000):
             some = new[i : i + 2000]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, np.uint32)
+            ids = self._ids(" " + " ".join(some))
             cuts = [*np.flatnonzero(self.starts[ids]).tolist(), len(ids)]
             stored = ids.tobytes()
             for piece, (a, b) in zip(some, pairwise(cuts), strict=True):
