@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.word_vocabulary import END, WordVocabulary, load_vocabulary
 
 #: Pieces and token pairs that a worker keeps, and characters of text encoded together.
-KEPT_PIECES, KEPT_PAIRS, SLICE_LENGTH = 500_000, 500_000, 2_000_000
+KEPT_PIECES, KEPT_PAIRS, SLICE_LENGTH = 1_200_000, 500_000, 2_000_000
 
 
 def build_trie(words: Iterable[str]) -> dict:
