@@ -246,7 +246,8 @@ def similar_texts(spark: SparkSession, documents: DataFrame) -> DataFrame:
     meeting = placed.mapInArrow(_meeting_places, "key long, tile long, id long, partners array<long>")
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     met = stored_table(spark, meeting)
-    needed = texts.join(met.select("id").distinct(), "id", "left_semi")
+    # The ids grow with the documents, so they are joined by a shuffle at every size, never sent to all.
+    needed = texts.join(met.select("id").distinct().hint("merge"), "id", "left_semi")
     whole = met.join(classes.select("id", "copies"), "id").join(needed, "id").select("key", "tile", "id", "copies", "partners", "text")
     linked = stored_table(spark, whole.repartition("key", "tile").sortWithinPartitions("key", "tile").mapInArrow(_verified, "id long, n_links long, root long"))
     components = linked_components(spark, linked.select("id", "root"))
