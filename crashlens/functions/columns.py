@@ -62,7 +62,7 @@ def damage_above_as_text(c: str | Column, threshold: str = "DAMAGED 4") -> Colum
 
 
 # Characters a vehicle identification number may hold: digits and capitals without I, O and Q.
-VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}\z"
 
 
 def valid_vin(c: str | Column = "VIN") -> Column:
@@ -75,7 +75,7 @@ def valid_vin(c: str | Column = "VIN") -> Column:
 def digit_age(c: str | Column = "PRSN_AGE") -> Column:
     """The age when the text is ASCII digits only, else NULL."""
     c = col_of(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def normal_form(text: str) -> str:

@@ -15,23 +15,14 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.columns import digit_age, valid_vin
 
-# Relative standard deviation of the sketches: 1%, so a 5% bound is five deviations.
-SKETCH_RSD = 0.01
-# Groups whose estimate is at most this are recounted exactly (a safe margin above 100).
-EXACT_BELOW = 1000
-
-
-def estimated_distinct(df: DataFrame, group: str, value: str, name: str, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``value`` per ``group`` (NULL a group), sketched, exact for small groups."""
-    sketched = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
-    small = sketched.where(F.col("_estimate") <= exact_below).select(F.col(group).alias("_small_group"))
-    small_rows = df.join(small, df[group].eqNullSafe(small["_small_group"]), "left_semi")
-    exact = small_rows.where(F.col(value).isNotNull()).select(group, value).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_exact"))
-    joined = sketched.join(exact, sketched[group].eqNullSafe(exact[group]), "left").select(sketched[group], "_estimate", "_exact")
-    return joined.select(
-        group,
-        F.when(F.col("_estimate") <= exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_estimate")).cast("double").alias(name),
-    )
+# A sketch keeps up to 2^14 hashes: exact below that many values, and within 0.8% (one deviation) above.
+SKETCH_LOG_SIZE = 14
+
+
+def estimated_distinct(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Distinct ``value`` per ``group`` (NULL a group), from one theta sketch per group, in one scan and one shuffle."""
+    sketch = F.theta_sketch_agg(F.col(value), F.lit(SKETCH_LOG_SIZE))
+    return df.groupBy(group).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))
 
 
 def approx_distinct_crashes_by_licence_state(persons: DataFrame) -> DataFrame:

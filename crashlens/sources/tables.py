@@ -23,6 +23,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Each file's header must have the names in the same order; else the read fails and names the file.
+    "enforceSchema": "false",
 }
 
 

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def has_no_files(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def change_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch of changed keys."""
 
@@ -33,8 +38,8 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     """
     try:
         log = spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not has_no_files(error):
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
