@@ -32,13 +32,13 @@ def build_trie(words: Iterable[str]) -> dict:
     for word in words:
         node, i = root, 0
         while True:
-            letter, rest = word[i], word[i + 1 :]
+            letter = word[i]
             below = node.get(letter)
             if below is None:
-                node[letter] = rest
+                node[letter] = word[i + 1 :]
                 break
             if isinstance(below, str):
-                if below == rest:
+                if below == word[i + 1 :]:
                     break
                 below = node[letter] = {below[0]: below[1:]}
             node, i = below, i + 1
