@@ -3,9 +3,11 @@
 import tempfile
 from collections import Counter
 
+import pytest
+
 from crashlens.plans import reports as R
 from crashlens.sources.sinks import write_table
-from crashlens.sources.tables import load_folder, table_path
+from crashlens.sources.tables import load_folder, read_table, table_path
 
 
 def test_csv_extracts_give_same_answers(spark, folder):
@@ -19,3 +21,10 @@ def test_csv_extracts_give_same_answers(spark, folder):
     got = Counter(tuple(r) for r in R.answer_summary(R.analysis_results(csv)).collect())
     want = Counter(tuple(r) for r in R.answer_summary(R.analysis_results(parquet)).collect())
     assert got == want
+
+
+def test_files_with_other_column_order_fail_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("CRASH_ID,DAMAGED_PROPERTY\n1,FENCE\n")
+    (tmp_path / "b.csv").write_text("DAMAGED_PROPERTY,CRASH_ID\nPOLE,3\n")
+    with pytest.raises(Exception, match=r"[ab]\.csv"):
+        read_table(spark, str(tmp_path), "crash_damages", "csv").collect()
