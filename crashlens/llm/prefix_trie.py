@@ -48,12 +48,10 @@ def build_trie(words: Iterable[str]) -> dict:
 class TrieEncoder:
     def __init__(self, vocabulary: WordVocabulary):
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.ids))
-        self._reach: dict[str, int] = {}  # the longest token that ends with these two characters
-        for token in vocabulary.ids:
-            self._reach[token[-2:]] = max(self._reach.get(token[-2:], 0), len(token))
+        self._starts = {token[:i] for token in vocabulary.ids for i in range(len(token) + 1)}
         self._made = {a + b: (rank, a, b) for (a, b), rank in vocabulary.ranks.items()}
         self._beside: dict[tuple[str, str], bool] = {}
+        self._endings: dict[str, tuple[str, list[tuple[str, int]]]] = {}
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether the border between two adjacent tokens survives all merges."""
@@ -71,53 +69,61 @@ class TrieEncoder:
             else:
                 too_late, right = of_right[0] + 1, of_right[1]
 
-    def _last_token(self, window: str, end: str, last: list[str]) -> str:
-        """The last token of the prefix that ends with ``window``; ``last`` has those of shorter prefixes."""
-        known, beside, depth = self.vocabulary.ids, self._beside, len(last)
-        window += end
-        reach = self._reach.get(window[-2:], 2 if end else 1)
-        for size in range(min(len(window), reach) - len(end), 0, -1):
-            token = window[-size - len(end) :]
-            if token in known:
-                if size == depth:
-                    return token
-                pair = (last[depth - size - 1], token)
-                if (fits := beside.get(pair)) is None:
-                    if len(beside) >= KEPT_PAIRS:
-                        beside.clear()
-                    fits = beside[pair] = self._may_follow(*pair)
-                if fits:
-                    return token
-        raise ValueError(f"the vocabulary has no token for the end of {window!r}")
+    def _read(self, text: str) -> tuple[str, list[tuple[str, int]]]:
+        """The longest end of ``text`` that starts a token, and the tokens at its end with their lengths in letters, longest first."""
+        if len(self._endings) >= KEPT_PAIRS:
+            self._endings.clear()
+        start = next(text[i:] for i in range(len(text) + 1) if text[i:] in self._starts)
+        closed = text.endswith(END)
+        tokens = [(start[i:], len(start) - i - closed) for i in range(len(start) - closed) if start[i:] in self.vocabulary.ids]
+        found = self._endings[text] = start, tokens
+        return found
+
+    def _last_token(self, tokens: list[tuple[str, int]], last: list[str], depth: int) -> str:
+        """Which of ``tokens`` ends the encoding of a prefix of ``depth`` letters; ``last`` has those of shorter prefixes."""
+        beside = self._beside
+        for token, size in tokens:
+            if size == depth:
+                return token
+            pair = last[depth - size - 1], token
+            fits = beside.get(pair)
+            if fits is None:
+                if len(beside) >= KEPT_PAIRS:
+                    beside.clear()
+                fits = beside[pair] = self._may_follow(*pair)
+            if fits:
+                return token
+        raise ValueError(f"the vocabulary has no token for letter {depth} of a word")
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word with its tokens."""
-        waiting = [(letter, below, 0, "") for letter, below in build_trie(words).items()]
-        path: list[str] = []
-        last: list[str] = []  # of the first 1, 2, ... characters on the path
+        endings, read, last_token = self._endings, self._read, self._last_token
+        waiting = [(letter, below, "", "") for letter, below in build_trie(words).items()]
+        last: list[str] = []  # the last token of the first 1, 2, ... letters on the path
         while waiting:
-            letter, below, depth, window = waiting.pop()
-            del path[depth:], last[depth:]
+            letter, below, prefix, start = waiting.pop()
+            depth = len(prefix)
+            del last[depth:]
             single = isinstance(below, str)
-            for letter in (letter + below) if single else letter:
+            prefix += letter + below if single else letter
+            for letter in prefix[depth:]:
+                start, tokens = endings.get(start + letter) or read(start + letter)
                 if letter == END:
-                    final = last.pop()
-                    last.append(final)
-                    yield "".join(path) + END, self._walk_back(window, last)
-                    break
-                window = (window + letter)[-self.longest :]
-                path.append(letter)
-                last.append("")  # its place; shorter prefixes are complete
-                last[-1] = self._last_token(window, "", last)
+                    yield prefix, self._walk_back(last_token(tokens, last, depth), last)
+                else:
+                    depth += 1
+                    last.append(last_token(tokens, last, depth))
             if not single:
-                waiting.extend((letter, deeper, len(path), window) for letter, deeper in below.items())
+                waiting.extend((letter, deeper, prefix, start) for letter, deeper in below.items())
 
-    def _walk_back(self, window: str, last: list[str]) -> list[str]:
-        token = self._last_token(window, END, last)
+    @staticmethod
+    def _walk_back(token: str, last: list[str]) -> list[str]:
+        """All tokens of a word, from its last one."""
         tokens, at = [token], len(last) - len(token) + 1
         while at > 0:
-            tokens.append(last[at - 1])
-            at -= len(last[at - 1])
+            token = last[at - 1]
+            tokens.append(token)
+            at -= len(token)
         return tokens[::-1]
 
 

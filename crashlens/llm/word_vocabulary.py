@@ -68,6 +68,8 @@ class WordVocabulary:
 
     def words(self, piece: str) -> list[str]:
         """A piece's words in the vocabulary's letters, each closed by END."""
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower() + END]
         if max(piece) >= _RECENT:
             cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(piece))
             return [word + END for word, _ in cut]
