@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import charges as C
 from crashlens.plans import estimates as E
+from crashlens.plans import factors as F
 from crashlens.plans import model as M
+from crashlens.plans import privacy as P
 from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
 from crashlens.plans import rollups as U
+from crashlens.plans import times as T
 from crashlens.plans import variants as V
 from crashlens.plans import vehicles as W
 from crashlens.session import shared_folder
-from crashlens.sources.tables import CrashTables, load_folder, table_row_counts
+from crashlens.sources.tables import CrashTables, load_folder, table_path, table_row_counts
 
 
 def _tables(spark: SparkSession, folder: str) -> CrashTables:
@@ -282,3 +285,37 @@ def casualty_rate_by_make(spark: SparkSession, folder: str) -> DataFrame:
 def state_offence_ranking(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return V.state_offence_ranking(t.charges, t.units)
+
+
+def _other_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table beside the six extracts, read as it is stored."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def crash_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return T.crash_time_profile(_other_table(spark, folder, "crash_times"), t.persons, t.units)
+
+
+def crash_surge_days(spark: SparkSession, folder: str) -> DataFrame:
+    return T.crash_surge_days(_other_table(spark, folder, "crash_times"))
+
+
+def repeat_vehicle_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return T.repeat_vehicle_crashes(_tables(spark, folder).units, _other_table(spark, folder, "crash_times"))
+
+
+def contributing_factor_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return F.contributing_factor_rules(spark, _tables(spark, folder).units)
+
+
+def deidentified_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return P.deidentified_persons(_tables(spark, folder).persons)
+
+
+def vin_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return W.vin_attribute_conflicts(_tables(spark, folder).units)
+
+
+def vehicle_resolution_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return W.vehicle_resolution_quality(spark, _other_table(spark, folder, "reviewed_units"), _other_table(spark, folder, "reviewed_pairs"))

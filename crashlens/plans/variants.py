@@ -26,13 +26,19 @@ def drivers(persons: DataFrame, marker: str = S.DRIVER_MARKER) -> DataFrame:
     return persons.where(is_driver("PRSN_TYPE_ID", marker))
 
 
+def _vehicles_by_make(vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Distinct vehicles for each make in ``crashes``.  They are counted by crash first, so a crash of many is a few rows in the join."""
+    by_crash = vehicles.groupBy("CRASH_ID", "VEH_MAKE_ID").agg(F.count("*").alias("_n"))
+    return semi_join(by_crash, crashes, "CRASH_ID").groupBy("VEH_MAKE_ID").agg(F.sum("_n").alias("count"))
+
+
 def fatal_no_airbag_makes_as_asked(units: DataFrame, persons: DataFrame, k: int = 5, marker: str = S.DRIVER_MARKER) -> DataFrame:
     """Top makes by vehicles (each once) in crashes where a driver died with the airbag not deployed."""
     fatal = drivers(persons, marker).where(
         (F.col("PRSN_INJRY_SEV_ID") == "KILLED") & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
     ).select("CRASH_ID")
-    vehicles = semi_join(units.where(not_in("VEH_MAKE_ID", S.MAKE_SENTINELS)), fatal, "CRASH_ID")
-    counts = vehicles.select("VEH_MAKE_ID", *UNIT_KEY).distinct().groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
+    vehicles = units.where(not_in("VEH_MAKE_ID", S.MAKE_SENTINELS)).select("VEH_MAKE_ID", *UNIT_KEY).distinct()
+    counts = _vehicles_by_make(vehicles, fatal)
     return top_k(counts, "count", "VEH_MAKE_ID", k)
 
 
@@ -70,10 +76,8 @@ WHERE u.VEH_HNR_FL = 'Y'
 def non_female_states_as_asked(persons: DataFrame) -> DataFrame:
     """Licence states ranked by crashes (each once) in which no female was involved."""
     with_female = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
-    kept = anti_join(persons, with_female, "CRASH_ID").where(not_in("DRVR_LIC_STATE_ID", S.LICENCE_STATE_SENTINELS))
-    counts = kept.select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct().groupBy("DRVR_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    states = persons.where(not_in("DRVR_LIC_STATE_ID", S.LICENCE_STATE_SENTINELS)).select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct()
+    counts = anti_join(states, with_female, "CRASH_ID").groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("count"))
     return sort_descending(counts, "count", "DRVR_LIC_STATE_ID")
 
 
@@ -147,9 +151,9 @@ def insured_heavy_damage_as_asked(units: DataFrame, damages: DataFrame, level: i
     heavy = units.where(
         F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
         & ((damage_level("VEH_DMAG_SCL_1_ID") > level) | (damage_level("VEH_DMAG_SCL_2_ID") > level))
-    ).select("CRASH_ID")
+    ).select("CRASH_ID").distinct()
     noted = damages.where(not_in("DAMAGED_PROPERTY", NO_DAMAGE_NOTES)).select("CRASH_ID")
-    return anti_join(heavy, noted, "CRASH_ID").distinct()
+    return anti_join(heavy, noted, "CRASH_ID")
 
 
 INSURED_HEAVY_DAMAGE_AS_ASKED_SQL = """
@@ -216,8 +220,8 @@ def speeding_makes_as_asked(
         .join(F.broadcast(top_states), "VEH_LIC_STATE_ID", "left_semi")
         .join(F.broadcast(top_colours), "VEH_COLOR_ID", "left_semi")
     )
-    kept = semi_join(semi_join(kept, licensed, UNIT_KEY), speeding, "CRASH_ID")
-    counts = kept.select("VEH_MAKE_ID", *UNIT_KEY).distinct().groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
+    vehicles = semi_join(kept.select("VEH_MAKE_ID", *UNIT_KEY).distinct(), licensed, UNIT_KEY)
+    counts = _vehicles_by_make(vehicles, speeding)
     return top_k(counts, "count", "VEH_MAKE_ID", k)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schemas as S
-from crashlens.functions.columns import valid_vin
+from crashlens.functions.columns import clean_vin, valid_vin
 from crashlens.operators.components import connected_components
-
+from crashlens.session import cut_lineage
 
 
 def shared_vehicle_crash_groups(spark: SparkSession, units: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _clean(c: str) -> F.Column:
 def vehicle_records(units: DataFrame) -> DataFrame:
     """One record per (CRASH_ID, UNIT_NBR) with cleaned vehicle attributes."""
     return units.groupBy("CRASH_ID", "UNIT_NBR").agg(
-        F.min(F.when(valid_vin("VIN"), F.col("VIN"))).alias("vin"),
+        F.min(clean_vin("VIN")).alias("vin"),
         F.min(_clean("VEH_MAKE_ID")).alias("make"),
         F.min(_clean("VEH_MOD_ID")).alias("model"),
         F.min(F.when(F.col("VEH_MOD_YEAR").rlike("^[0-9]{4}$"), F.col("VEH_MOD_YEAR"))).alias("year"),
@@ -133,7 +133,7 @@ def attribute_key() -> F.Column:
 def vehicle_entity_resolution(spark: SparkSession, units: DataFrame) -> DataFrame:
     """Assign every vehicle record (CRASH_ID, UNIT_NBR) to a resolved vehicle.
 
-    Records with a valid VIN are linked by equal VINs and by VINs one
+    Records with a VIN, cleaned of case, outer spaces and letters typed for digits, are linked by equal VINs and by VINs one
     character apart with the same make and model year.  A record without a
     usable VIN joins the VIN-identified vehicle that is the only one seen
     with its full make, model, year, colour and owner ZIP; when none or
@@ -175,3 +175,58 @@ def vehicle_entity_resolution(spark: SparkSession, units: DataFrame) -> DataFram
         "basis",
         "vehicle_crashes",
     )
+
+
+def vin_attribute_conflicts(units: DataFrame) -> DataFrame:
+    """VINs reported with more than one make or model year: recording errors or cloned vehicles.
+
+    One grouped pass finds the few such VINs; only their rows are counted in full."""
+
+    def label(c: str) -> F.Column:
+        text = F.upper(F.trim(F.col(c)))
+        return F.when(~text.isin("", "NA", "UNKNOWN"), text)
+
+    seen = units.select(clean_vin("VIN").alias("vin"), "CRASH_ID", "UNIT_NBR", label("VEH_MAKE_ID").alias("make"), label("VEH_MOD_YEAR").alias("year")).where("vin IS NOT NULL")
+    several = seen.groupBy("vin").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("make", "year") for f in (F.min, F.max)])
+    several = several.where("min_make < max_make OR min_year < max_year").select("vin")
+    return seen.join(several, "vin", "left_semi").groupBy("vin").agg(
+        F.count_distinct(F.struct("CRASH_ID", "UNIT_NBR")).alias("units"),
+        F.count_distinct("CRASH_ID").alias("crashes"),
+        F.sort_array(F.collect_set("make")).alias("makes"),
+        F.sort_array(F.collect_set("year")).alias("model_years"),
+    )
+
+
+VIN_ATTRIBUTE_CONFLICTS_SQL = """
+WITH seen AS (
+  SELECT translate(upper(trim(VIN)), 'IOQ', '100') AS vin, CRASH_ID, UNIT_NBR,
+    CASE WHEN upper(trim(VEH_MAKE_ID)) NOT IN ('', 'NA', 'UNKNOWN') THEN upper(trim(VEH_MAKE_ID)) END AS make,
+    CASE WHEN upper(trim(VEH_MOD_YEAR)) NOT IN ('', 'NA', 'UNKNOWN') THEN upper(trim(VEH_MOD_YEAR)) END AS year
+  FROM crash_units
+)
+SELECT vin, COUNT(DISTINCT (CRASH_ID, UNIT_NBR)) AS units, COUNT(DISTINCT CRASH_ID) AS crashes,
+  COALESCE(list_sort(list(DISTINCT make) FILTER (make IS NOT NULL)), []) AS makes,
+  COALESCE(list_sort(list(DISTINCT year) FILTER (year IS NOT NULL)), []) AS model_years
+FROM seen WHERE regexp_full_match(vin, '[A-Z0-9]{17}') AND vin <> repeat(substr(vin, 1, 1), 17)
+GROUP BY vin HAVING COUNT(DISTINCT make) > 1 OR COUNT(DISTINCT year) > 1
+"""
+
+
+def vehicle_resolution_quality(spark: SparkSession, units: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How well resolved vehicles agree with pairs of units that clerks compared, by how many of the two have a VIN.
+
+    Pairs without a verdict, or with both verdicts, are left out, as are those that name a unit not in ``units``."""
+    one, two = (F.struct(F.col(f"CRASH_ID_{i}").alias("CRASH_ID"), F.col(f"UNIT_NBR_{i}").alias("UNIT_NBR")) for i in (1, 2))
+    pairs = reviews.dropna(subset=["CRASH_ID_1", "UNIT_NBR_1", "CRASH_ID_2", "UNIT_NBR_2"]).select(
+        F.least(one, two).alias("a"), F.greatest(one, two).alias("b"), F.col("SAME_VEHICLE").alias("same")
+    )
+    judged = pairs.where("a <> b").groupBy("a", "b").agg(F.min("same").alias("same"), F.max("same").alias("_other")).where("same = _other")
+    resolved = cut_lineage(spark, vehicle_entity_resolution(spark, units)).select(
+        F.struct("CRASH_ID", "UNIT_NBR").alias("unit"), F.col("vehicle_id").alias("vehicle"), (F.col("basis") == "vin").cast("int").alias("vin")
+    )
+    a, b = (resolved.toDF(x, f"vehicle_{x}", f"vin_{x}") for x in "ab")
+    found = F.col("vehicle_a") == F.col("vehicle_b")
+    counts = judged.join(a, "a").join(b, "b").groupBy((F.col("vin_a") + F.col("vin_b")).alias("clean_vins")).agg(
+        F.count("*").alias("pairs"), F.count_if("same").alias("same_pairs"), F.count_if(found).alias("found"), F.count_if(found & F.col("same")).alias("found_same")
+    )
+    return counts.withColumn("precision", F.try_divide("found_same", "found")).withColumn("recall", F.try_divide("found_same", "same_pairs"))

@@ -43,6 +43,6 @@ def small_folder():
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in S.TABLE_NAMES:
+    for name in (*S.TABLE_NAMES, "crash_times"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
