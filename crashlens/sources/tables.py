@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ class MissingColumnError(ValueError):
     """A table lacks a column that some analysis reads."""
 
 
+class MissingTableError(ValueError):
+    """A table has no path, or no data there."""
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Apply the declared types of ``table`` to ``df`` by column name.
 
@@ -126,10 +131,23 @@ class CrashTables:
 
 
 def load_tables(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet", options: dict | None = None) -> CrashTables:
-    """Bind the six extracts to their paths; each is opened when first used."""
+    """Bind the six extracts to their paths; each is opened when first used.
+
+    A table without a path, or with nothing at its path, raises an error that names it."""
+    for name in S.TABLE_NAMES:
+        if name not in paths:
+            raise MissingTableError(f"table {name} has no path")
 
     def opener(name: str) -> Callable[[], DataFrame]:
-        return lambda: read_table(spark, paths[name], name, fmt, options)
+        def opened() -> DataFrame:
+            try:
+                return read_table(spark, paths[name], name, fmt, options)
+            except AnalysisException as error:
+                if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise MissingTableError(f"table {name} has no data at {paths[name]}") from error
+                raise
+
+        return opened
 
     return CrashTables({name: opener(name) for name in S.TABLE_NAMES})
 
