@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens import schemas as S
 from crashlens.operators.components import connected_components
 from crashlens.plans import analyses as A
+from crashlens.plans import variants as V
 from crashlens.sources.tables import conform
 
 HOT = 3000
@@ -61,6 +62,20 @@ def test_pair_counts_on_a_hot_crash(hot):
     assert time.perf_counter() - start < 60
 
 
+def test_each_vehicle_and_crash_counts_once_on_a_hot_crash(spark, hot):
+    # Made-up drivers, insurance and charges for the same crashes; crash 1 has HOT of each.
+    units, persons = hot
+    units = units.withColumns({"VEH_LIC_STATE_ID": F.lit("TX"), "VEH_COLOR_ID": F.lit("WHI"), "FIN_RESP_TYPE_ID": F.lit("LIABILITY INSURANCE"), "VEH_DMAG_SCL_1_ID": F.lit("DAMAGED 6")})
+    persons = persons.withColumns({"UNIT_NBR": (F.pmod(F.col("PRSN_NBR") - 1, F.lit(HOT)) + 1).cast("int"), "PRSN_TYPE_ID": F.lit("DRIVER"), "DRVR_LIC_TYPE_ID": F.lit("DRIVER LICENSE"), "DRVR_LIC_STATE_ID": F.lit("Texas")})
+    charges = units.select("CRASH_ID", F.lit("SPEEDING").alias("CHARGE"))
+    notes = spark.createDataFrame([(1, "FENCE"), (2, "NONE")], "CRASH_ID long, DAMAGED_PROPERTY string")
+    makes = {"FORD": HOT, "TOYOTA": HOT}
+    assert dict(map(tuple, V.fatal_no_airbag_makes_as_asked(units, persons).collect())) == makes
+    assert dict(map(tuple, V.speeding_makes_as_asked(charges, persons, units).collect())) == makes
+    assert [tuple(r) for r in V.non_female_states_as_asked(persons).collect()] == [("Texas", HOT + 1)]
+    assert V.insured_heavy_damage_as_asked(units, notes).count() == HOT
+
+
 def test_hot_vin_joins_every_crash_in_one_group(spark):
     # Made-up links: one key shared by HOT records, plus a short chain.
     edges = spark.range(HOT).select(F.col("id").alias("record"), F.lit("hot").alias("key"))
