@@ -5,10 +5,11 @@ same over and over.  Then lines are compared across documents: a line found
 in more than a small share of a host's documents is boilerplate.  Such lines
 are taken out, and a document of which little is left is rejected.
 
-Copies of a document are one document here.  Where a line is counted, its
-document is known by the smallest hash among its other lines, so exact copies
-and most slightly changed ones count once, and a much copied article is not
-taken for boilerplate.  All work is in built-in column functions.
+Copies of a document are one document here.  Exact copies have the same text.
+Slightly changed ones are known by what is left of them without the lines that
+others share, edited or not: nothing in most copies of an article, and something
+different in each document that has only a menu or a notice in common.  So a much copied
+article is not taken for boilerplate.  All work is in built-in column functions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from crashlens.llm.columns import let
 _SPACE = "[\\x20\\x09-\\x0D]+"
 #: A line is boilerplate in more than this share of its host's documents, and in so many at least.
 LINE_SHARE, LINE_DOCUMENTS = 0.01, 10
+#: Lines with the same smallest hash of so many words in a row are versions of one line.
+WINDOW = 5
+#: For each text that has nothing of its own, so many others that have are taken for edited copies of it.
+EDITED_COPIES = 0.5
 #: A document is depleted if less than this share of its characters is left.
 LEAST_LEFT = 0.3
 
@@ -70,25 +75,42 @@ def _row_key(host: str) -> list[Column]:
     return [F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"), F.xxhash64("doc_id", host, "text").alias("_row")]
 
 
+def _version(line: Column) -> Column:
+    """The smallest hash of five words in a row, which most small edits of a long line leave as it is."""
+
+    def smallest(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
+        return F.array_min(F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WINDOW)])))
+
+    return let(F.split(line, _SPACE), smallest)
+
+
 def boilerplate_lines(documents: DataFrame, host: str = "source", share: float = LINE_SHARE, least: int = LINE_DOCUMENTS) -> DataFrame:
     """(_id, _row, removed, removed_chars) for each row of ``documents`` that has boilerplate lines.
 
     ``removed`` holds the places of those lines, sorted, from 0.  Lines are
     compared in lower case, without outer spaces; empty ones are never boilerplate.
     Rows without a host form a host of their own."""
-    lines = F.transform(
-        F.split(F.coalesce("text", F.lit("")), "\n"),
-        lambda line: F.struct(F.when(F.trim(line) != "", F.xxhash64(F.lower(F.trim(line)))).alias("line"), F.length(line).alias("chars")),
+
+    def hashes(line: Column) -> Column:
+        compared = F.lower(F.trim(line))
+        return F.when(compared != "", F.struct(F.xxhash64(compared).alias("line"), _version(compared).alias("version"), F.length(line).alias("chars")))
+
+    hashed = documents.select(*_row_key(host), F.coalesce(host, F.lit("")).alias("_host"), F.xxhash64("text").alias("_text"), F.transform(F.split("text", "\n"), hashes).alias("_lines"))
+    placed = hashed.select("_id", "_row", "_host", "_text", F.posexplode("_lines").alias("place", "_line")).where(F.col("_line").isNotNull()).select("_id", "_row", "_host", "_text", "place", "_line.*")
+    shared = placed.groupBy("_host", "version", "_text").agg(F.lit(1).alias("_one")).groupBy("_host", "version").agg(F.count("_one").alias("_n")).where(F.col("_n") >= least)
+    marked = placed.join(shared.select("_host", "version", F.lit(True).alias("_shared")), ["_host", "version"], "left")
+    # What a document has of its own is known by its smallest hash; null if it has nothing.
+    parted = marked.groupBy("_id", "_row", "_host", "_text").agg(
+        F.min(F.when(F.col("_shared").isNull(), F.col("version"))).alias("_own"),
+        F.collect_list(F.when(F.col("_shared"), F.struct("place", "line", "chars"))).alias("_lines"),
     )
-    hashed = documents.select(*_row_key(host), F.coalesce(host, F.lit("")).alias("_host"), lines.alias("_lines"))
-    least_two = F.slice(F.array_sort(F.array_distinct(F.array_compact(F.col("_lines.line")))), 1, 2)
-    hashed = hashed.withColumn("_least", least_two)
-    placed = hashed.select("_id", "_row", "_host", "_least", F.posexplode("_lines").alias("place", "_line")).select("*", "_line.*").where(F.col("line").isNotNull())
-    other = F.when(F.col("line") == F.get("_least", F.lit(0)), F.get("_least", F.lit(1))).otherwise(F.get("_least", F.lit(0)))
-    in_documents = placed.groupBy("_host", "line", other.alias("_other")).agg(F.lit(1).alias("_one")).groupBy("_host", "line").agg(F.count("_one").alias("n_documents"))
-    sizes = hashed.groupBy("_host", "_least").agg(F.lit(1).alias("_one")).groupBy("_host").agg(F.count("_one").alias("n_host"))
-    frequent = in_documents.where(F.col("n_documents") >= least).join(sizes, "_host").where(F.col("n_documents") > share * F.col("n_host"))
-    found = placed.join(frequent.select("_host", "line"), ["_host", "line"])
+    candidates = parted.select("_id", "_row", "_host", "_text", "_own", F.explode("_lines").alias("_line")).select("*", "_line.*")
+    by_own = candidates.groupBy("_host", "line", "_own", "_text").agg(F.lit(1).alias("_one")).groupBy("_host", "line", "_own").agg(F.count("_one").alias("_texts"))
+    n_documents = F.count("_own") - EDITED_COPIES * F.sum(F.when(F.col("_own").isNull(), F.col("_texts")).otherwise(F.col("_texts") - 1))
+    sizes = documents.select(F.coalesce(host, F.lit("")).alias("_host"), F.xxhash64("text").alias("_text")).distinct().groupBy("_host").agg(F.count("*").alias("n_host"))
+    frequent = by_own.groupBy("_host", "line").agg(n_documents.alias("n_documents")).where(F.col("n_documents") >= least).join(sizes, "_host").where(F.col("n_documents") > share * F.col("n_host"))
+    found = candidates.join(frequent.select("_host", "line"), ["_host", "line"])
     return found.groupBy("_id", "_row", "place").agg(F.first("chars").alias("chars")).groupBy("_id", "_row").agg(F.array_sort(F.collect_list("place")).alias("removed"), F.sum("chars").alias("removed_chars"))
 
 

@@ -52,6 +52,28 @@ def test_line_quality(spark):
     assert texts_left[50] == texts[50]
 
 
+@pytest.mark.parametrize(("n", "n_shared", "n_own"), [(12, 4, 3), (40, 10, 3), (400, 30, 1)])
+def test_several_shared_lines(spark, n, n_shared, n_own):
+    shared = [prose(f"shared {i}", 8) for i in range(n_shared)]
+    rows = [(i, "\n".join([*shared, *(prose(f"own {i} {k}", 8) for k in range(n_own))]), "host", None) for i in range(n)]
+    judged = judged_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [row["n_boilerplate_lines"] for row in judged] == [n_shared] * n
+    assert n_own > 1 or not any(row["kept"] for row in judged)
+
+
+@pytest.mark.parametrize(("n", "n_lines"), [(30, 20), (300, 2)])
+def test_edited_copies_are_no_boilerplate(spark, n, n_lines):
+    notice, pick, rows = prose("notice", 8), random.Random(3), []
+    for i in range(n):
+        lines = [prose(f"article {k}", 80).split() for k in range(n_lines)]
+        for _ in range(2):
+            pick.choice(lines)[pick.randrange(80)] = f"edit{pick.random()}"
+        rows.append((i, "\n".join([notice, *map(" ".join, lines)]), "host", None))
+    rows += [(n + i, f"{notice}\n{prose(i)}", "host", None) for i in range(n)]
+    texts = {row["doc_id"]: row["text"] for row in clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {row[0]: row[1].removeprefix(notice + "\n") for row in rows}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     pick, texts = random.Random(4), [None, "", "  ", "one two", "one two", "one two three"]
     for i in range(12):
