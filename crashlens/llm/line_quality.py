@@ -2,7 +2,8 @@
 
 Two kinds of rules.  A document fails by itself if it is short or says the
 same over and over.  Then lines are compared across documents: a line found
-in more than a small share of a host's documents is boilerplate.  Such lines
+in several of a host's documents is boilerplate, a short one only if it is in
+more than a small share of them, as ordinary texts may have it in common.  Such lines
 are taken out, and a document of which little is left is rejected.
 
 Copies of a document are one document here.  Exact copies have the same text.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from crashlens.llm.columns import let
 
 _SPACE = "[\\x20\\x09-\\x0D]+"
-#: A line is boilerplate in more than this share of its host's documents, and in so many at least.
+#: A line is boilerplate in so many of its host's documents; a short one in more than this share of them, too.
 LINE_SHARE, LINE_DOCUMENTS = 0.01, 10
+#: A line of ten words or more is long.
+_LONG = "(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]++){9}[^\\x20\\x09-\\x0D]"
 #: Lines with the same smallest hash of so many words in a row are versions of one line.
 WINDOW = 5
 #: For each text that has nothing of its own, so many others that have are taken for edited copies of it.
@@ -94,7 +97,7 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", share: float =
 
     def hashes(line: Column) -> Column:
         compared = F.lower(F.trim(line))
-        return F.when(compared != "", F.struct(F.xxhash64(compared).alias("line"), _version(compared).alias("version"), F.length(line).alias("chars")))
+        return F.when(compared != "", F.struct(F.xxhash64(compared).alias("line"), _version(compared).alias("version"), compared.rlike(_LONG).alias("long"), F.length(line).alias("chars")))
 
     hashed = documents.select(*_row_key(host), F.coalesce(host, F.lit("")).alias("_host"), F.xxhash64("text").alias("_text"), F.transform(F.split("text", "\n"), hashes).alias("_lines"))
     placed = hashed.select("_id", "_row", "_host", "_text", F.posexplode("_lines").alias("place", "_line")).where(F.col("_line").isNotNull()).select("_id", "_row", "_host", "_text", "place", "_line.*")
@@ -103,13 +106,13 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", share: float =
     # What a document has of its own is known by its smallest hash; null if it has nothing.
     parted = marked.groupBy("_id", "_row", "_host", "_text").agg(
         F.min(F.when(F.col("_shared").isNull(), F.col("version"))).alias("_own"),
-        F.collect_list(F.when(F.col("_shared"), F.struct("place", "line", "chars"))).alias("_lines"),
+        F.collect_list(F.when(F.col("_shared"), F.struct("place", "line", "long", "chars"))).alias("_lines"),
     )
     candidates = parted.select("_id", "_row", "_host", "_text", "_own", F.explode("_lines").alias("_line")).select("*", "_line.*")
-    by_own = candidates.groupBy("_host", "line", "_own", "_text").agg(F.lit(1).alias("_one")).groupBy("_host", "line", "_own").agg(F.count("_one").alias("_texts"))
+    by_own = candidates.groupBy("_host", "line", "long", "_own", "_text").agg(F.lit(1).alias("_one")).groupBy("_host", "line", "long", "_own").agg(F.count("_one").alias("_texts"))
     n_documents = F.count("_own") - EDITED_COPIES * F.sum(F.when(F.col("_own").isNull(), F.col("_texts")).otherwise(F.col("_texts") - 1))
     sizes = documents.select(F.coalesce(host, F.lit("")).alias("_host"), F.xxhash64("text").alias("_text")).distinct().groupBy("_host").agg(F.count("*").alias("n_host"))
-    frequent = by_own.groupBy("_host", "line").agg(n_documents.alias("n_documents")).where(F.col("n_documents") >= least).join(sizes, "_host").where(F.col("n_documents") > share * F.col("n_host"))
+    frequent = by_own.groupBy("_host", "line", "long").agg(n_documents.alias("n_documents")).where(F.col("n_documents") >= least).join(sizes, "_host").where(F.col("long") | (F.col("n_documents") > share * F.col("n_host")))
     found = candidates.join(frequent.select("_host", "line"), ["_host", "line"])
     return found.groupBy("_id", "_row", "place").agg(F.first("chars").alias("chars")).groupBy("_id", "_row").agg(F.array_sort(F.collect_list("place")).alias("removed"), F.sum("chars").alias("removed_chars"))
 

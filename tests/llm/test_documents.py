@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.conversations import rendered_conversations
-from crashlens.llm.line_quality import clean_documents, judged_documents
+from crashlens.llm.line_quality import boilerplate_lines, clean_documents, judged_documents
 from crashlens.llm.pseudonyms import pseudonymised_texts
 from crashlens.llm.quality_model import scored_documents
 from crashlens.llm.similar_texts import distinct_documents, similar_texts
@@ -61,6 +61,13 @@ def test_several_shared_lines(spark, n, n_shared, n_own):
     assert n_own > 1 or not any(row["kept"] for row in judged)
 
 
+def test_long_lines_in_a_large_host(spark):
+    long, short = prose("long", 50), prose("short", 5)
+    rows = [(i, f"{prose(i, 12)}\n{short}\n{long}" if i < 12 else prose(i, 12), "host", None) for i in range(1500)]
+    found = boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((row["_id"], row["removed"]) for row in found) == [(i, [2]) for i in range(12)]
+
+
 @pytest.mark.parametrize(("n", "n_lines"), [(30, 20), (300, 2)])
 def test_edited_copies_are_no_boilerplate(spark, n, n_lines):
     notice, pick, rows = prose("notice", 8), random.Random(3), []
