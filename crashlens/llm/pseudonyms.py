@@ -25,8 +25,12 @@ PATTERNS = {
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+#: Digits with at most a space or hyphen between them, up to where another kind begins.  Cards are looked for within.
+PATTERNS["card"] = rf"(?<!\d)\d(?:[ -]?(?!{'|'.join(PATTERNS.values())})\d){{12,}}+"
+#: How cards are usually written, then any other grouping of 13 to 19 digits.
+_CARD_LAYOUTS = [r"\d{13,19}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}"]
+_CARD_GROUPINGS = [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in (16, 15, 19, 18, 17, 14, 13)]
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 _ROUNDS = 8
 #: Dates are permuted within spans of this many days from 1950 on: 75 x 487, a hundred years.
@@ -92,14 +96,47 @@ def _luhn(digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """Another number whose check digit is right.  Numbers with a wrong one are no card numbers and stay."""
+    """Another number whose check digit is right."""
     digits = _digits(found)
 
     def checked(body: Column) -> Column:
         return F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(body, last.cast("string"))), _luhn), F.lit(0))
 
     body = _permuted_digits(F.left(digits, F.length(digits) - 1), key, "card")
-    return F.when(_luhn(digits), let(let(body, checked), lambda number: _in_format(found, number))).otherwise(found)
+    return let(let(body, checked), lambda number: _in_format(found, number))
+
+
+def _cards(found: Column, key: str) -> Column:
+    """``found`` with another number for each card number in it.
+
+    A card may stand beside other numbers, such as its expiry date.  Numbers
+    with a wrong check digit are no card numbers and stay."""
+
+    def valid(layouts: list[str]) -> Column:
+        """(place, rank, card) of each run of whole numbers in one of the layouts whose check digit is right."""
+
+        def at(i: Column) -> Column:
+            here = F.substring(found, i, F.lit(40))
+            return F.array(*[F.struct(i.alias("i"), F.lit(rank).alias("rank"), F.regexp_extract(here, rf"^{layout}(?!\d)", 0).alias("card")) for rank, layout in enumerate(layouts)])
+
+        starts = F.filter(F.sequence(F.lit(1), F.length(found)), lambda i: F.substring(found, i, F.lit(1)).rlike("\\d") & ((i == 1) | ~F.substring(found, i - 1, F.lit(1)).rlike("\\d")))
+        return F.filter(F.flatten(F.transform(starts, at)), lambda x: (x["card"] != "") & _luhn(_digits(x["card"])))
+
+    def replaced(cards: Column) -> Column:
+        """From left to right, without the cards that overlap one before."""
+        start = F.struct(F.lit("").alias("done"), F.lit(1).alias("next"))
+
+        def step(state: Column, x: Column) -> Column:
+            done = F.concat(state["done"], F.substring(found, state["next"], x["i"] - state["next"]), _card(x["card"], key))
+            return F.when(x["i"] >= state["next"], F.struct(done.alias("done"), (x["i"] + F.length(x["card"])).alias("next"))).otherwise(state)
+
+        return F.aggregate(F.array_sort(cards), start, step, lambda state: F.concat(state["done"], F.substring(found, state["next"], F.length(found))))
+
+    def with_others(usual: Column) -> Column:
+        apart = lambda x: ~F.exists(usual, lambda y: (y["i"] < x["i"] + F.length(x["card"])) & (x["i"] < y["i"] + F.length(y["card"])))
+        return F.concat(usual, F.filter(valid(_CARD_GROUPINGS), apart))
+
+    return let(let(valid(_CARD_LAYOUTS), with_others), replaced)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -146,11 +183,11 @@ def _mail(found: Column, key: str) -> Column:
 
 def pseudonym(found: Column, key: str) -> Column:
     """What takes the place of a string that one of PATTERNS matched."""
-    make = {"mail": _mail, "secret": _secret, "address": _address, "date": _date, "phone": _phone, "card": _card}
+    make = {"mail": _mail, "secret": _secret, "address": _address, "date": _date, "phone": _phone}
     make["social"] = lambda found, key: _number(found, key, "social")
-    chosen = found
-    for kind, pattern in reversed(PATTERNS.items()):
-        chosen = F.when(found.rlike(f"^(?:{pattern})$"), make[kind](found, key)).otherwise(chosen)
+    chosen = _cards(found, key)
+    for kind in reversed(make):
+        chosen = F.when(found.rlike(f"^(?:{PATTERNS[kind]})$"), make[kind](found, key)).otherwise(chosen)
     return chosen
 
 

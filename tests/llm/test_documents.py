@@ -122,6 +122,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (found[9], found[10], found[11]) == (stay, None, "")
 
 
+def test_cards_beside_other_numbers(spark):
+    card, grouped = "4862137301214945", "4862 1373 0121 4945"  # made up for this test
+    texts = [card, f"{card} 123", f"{card} 12/26", f"12 {card}", grouped, f"{grouped} 123", f"12 26 {grouped}", f"{card} {card}", "48 62137301-214945", f"{card} 1987-02-13", f"{card} 123-45-6789"]
+    documents = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    found = {row["doc_id"]: row["text"] for row in pseudonymised_texts(documents, "test key").collect()}
+    assert found[0] != card and found[4].replace(" ", "") == found[0]
+    for i, text in enumerate(texts[:8]):
+        assert found[i] == text.replace(card, found[0]).replace(grouped, found[4])
+    assert re.sub("[ -]", "", found[8]) == found[0]
+    for i in (9, 10):
+        assert found[i].startswith(found[0] + " ") and found[i][17:] != texts[i][17:]
+
+
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(2000).select(F.col("id").alias("doc_id"), F.format_string("+1 (258) 555-%04d", "id").alias("text"))
     assert pseudonymised_texts(numbers, "test key").select("text").distinct().count() == 2000
