@@ -6,6 +6,9 @@ capacities from the source and to the sink.  Neighbouring blocks are joined by
 edges, stronger ones within the same element.  Maximum flow finds the cheapest
 cut, so a short line among paragraphs stays with them, and a long one inside a
 menu doesn't.
+
+Forms and names such as "sidebar" also stand on elements that wrap a whole page.
+An element that holds most of the page's text outside links is no boilerplate.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ _BOILERPLATE_NAMES = set(
     "footer form login menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo promotion related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that tell what an element has beside or below it, not what it is.
+_BESIDE = re.compile(r"\b(?:has|have|with|without|no)[-_][\w-]+|\b[a-z]+[-_](?:open|closed|enabled|disabled)\b")
+#: A form, or an element with a name of boilerplate, wraps the page if it holds more than this share of the words outside links.
+_FORM_SHARE, _NAMED_SHARE = 0.5, 0.9
 _HEADER_NAMES = {"header", "masthead"}
 _CONTENT_NAMES = set("article content entry main post story".split())
 
@@ -44,16 +51,21 @@ class Block(NamedTuple):
     evidence: int
     #: Counts the elements that hold blocks; equal for blocks of one element.
     parent: int
+    #: Words, if most of it is not in links.
+    unlinked: int = 0
+
 
+def _context(name: str, attributes: str, above: tuple[int, bool], wraps: bool = False) -> tuple[int, bool]:
+    """Evidence from an element and its names, and whether it is boilerplate, which nothing inside it can undo.
 
-def _context(name: str, attributes: str, above: tuple[int, bool]) -> tuple[int, bool]:
-    """Evidence from an element and its names, and whether it is boilerplate, which nothing inside it can undo."""
+    If it ``wraps`` the page, being a form or its names don't make it boilerplate."""
     score, boilerplate = above
-    names = {word for value in _NAMES.findall(attributes) for word in re.findall("[a-z]+", value.lower())} if attributes else set()
+    names = {word for value in _NAMES.findall(attributes) for word in re.findall("[a-z]+", _BESIDE.sub("", value.lower()))} if attributes else set()
     if boilerplate:
         return above
     in_content = score > 0
-    if name in _BOILERPLATE_ELEMENTS or names & _BOILERPLATE_NAMES and name not in ("body", "html", "main") or attributes and _HIDDEN.search(attributes):
+    wraps = wraps or name in ("body", "html", "main")
+    if name in _BOILERPLATE_ELEMENTS and not (wraps and name == "form") or names & _BOILERPLATE_NAMES and not wraps or attributes and _HIDDEN.search(attributes):
         return -80, True
     if (name == "header" or names & _HEADER_NAMES) and not in_content:
         return -60, True
@@ -64,8 +76,23 @@ def _context(name: str, attributes: str, above: tuple[int, bool]) -> tuple[int,
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks in order, without markup, scripts or styles."""
+    wrappers: set[int] = set()
+    while True:
+        blocks, suspects = _read_blocks(html, wrappers)
+        words = [block.unlinked for block in blocks]
+        found = {at for at, (name, first, last) in suspects.items() if sum(words[first:last]) > (_FORM_SHARE if name == "form" else _NAMED_SHARE) * sum(words)}
+        if not found:
+            return blocks
+        wrappers |= found
+
+
+def _read_blocks(html: str, wrappers: set[int]) -> tuple[list[Block], dict[int, tuple[str, int, int | None]]]:
+    """The blocks, and the outermost boilerplate elements that may wrap the page: by place, their name, first block and the block after the last.
+
+    ``wrappers`` has the places of elements that are known to do so."""
+    suspects: dict[int, tuple[str, int, int | None]] = {}
     blocks: list[Block] = []
-    open_elements: list[tuple[str, tuple[int, bool], int]] = [("", (0, False), 0)]
+    open_elements: list[tuple[str, tuple[int, bool], int, int]] = [("", (0, False), 0, 0)]
     leaf, leaf_context = "", (0, False)
     parts: list[str] = []
     linked, in_link, parents, at, end = 0, False, 0, 0, len(html)
@@ -82,7 +109,7 @@ def read_blocks(html: str) -> list[Block]:
                 evidence -= 40
             if leaf[:1] == "h" and not leaf_context[1]:
                 evidence += 10
-            blocks.append(Block(text, evidence, open_elements[-1][2]))
+            blocks.append(Block(text, evidence, open_elements[-1][2], 0 if linked > len(text) / 2 else len(words)))
         parts, linked = [], 0
 
     while at < end:
@@ -118,13 +145,20 @@ def read_blocks(html: str) -> list[Block]:
         else:
             if not closing:
                 parents += 1
-                open_elements.append((name, _context(name, attributes, open_elements[-1][1]), parents))
+                above = open_elements[-1][1]
+                context = _context(name, attributes, above, at in wrappers)
+                if context[1] and not above[1] and not _context(name, attributes, above, True)[1]:
+                    suspects[at] = name, len(blocks), None
+                open_elements.append((name, context, parents, at))
             elif any(name == x[0] for x in open_elements[:0:-1]):
-                while open_elements.pop()[0] != name:
-                    pass
+                closed = ""
+                while closed != name:
+                    closed, _, _, place = open_elements.pop()
+                    if place in suspects:
+                        suspects[place] = closed, suspects[place][1], len(blocks)
             leaf, leaf_context = "", open_elements[-1][1]
     close_block()
-    return blocks
+    return blocks, suspects
 
 
 def content_side(evidence: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:

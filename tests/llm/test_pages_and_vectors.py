@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.main_text import content_side, main_text, page_texts
@@ -22,6 +23,22 @@ def test_article_without_its_surroundings(spark):
     assert [(row["page_id"], row["n_chars"]) for row in sorted(rows)] == [(1, len(main_text(page))), (2, 0)]
 
 
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [
+        ('<form id="aspnetForm">', "</form>"),
+        ('<div class="content has-sidebar"><article>', "</article></div>"),
+        ('<article class="post with-comments">', "</article>"),
+        ('<form><div class="sidebar-right"><main>', "</main></div></form>"),
+        ('<div id="social-page">', ""),
+    ],
+)
+def test_wrappers_with_names_of_boilerplate(before, after):
+    page = f"""<body>{before}<nav><a href=/>Home</a></nav><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>
+    <div class="comments"><p>{LONG}</p></div><form><p>Search</p></form>{after}<footer>© me</footer></body>"""
+    assert main_text(page) == "\n".join(["Head", LONG, LONG, LONG])
+
+
 def test_minimum_cut_against_all_cuts():
     pick = random.Random(2)
     for _ in range(150):
