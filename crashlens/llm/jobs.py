@@ -22,8 +22,10 @@ from crashlens.llm.packing import pack_documents
 from crashlens.llm.prefix_trie import encoding_digests
 from crashlens.llm.pseudonyms import pseudonymised_texts
 from crashlens.llm.quality_model import scored_documents
+from crashlens.llm.ranked_search import ranked_documents
 from crashlens.llm.similar_texts import similar_texts
 from crashlens.llm.token_counts import token_counts
+from crashlens.llm.toxicity import toxic_documents
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +89,13 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to each vector whose id is divisible by 20."""
     return nearest_vectors(table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likelihood of being toxic, by a lexicon learnt from the labels."""
+    return toxic_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, as a benchmark passage in a corpus would."""
+    return ranked_documents(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
