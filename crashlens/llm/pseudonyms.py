@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from crashlens.llm.columns import let
 
 _OCTET = "(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)"
-#: Each kind's pattern, in the order in which they are tried at a place.
+#: Each kind's pattern, in the order in which they are tried at a place.  Groups that may repeat without
+#: a limit are possessive: Java's matcher would otherwise need more stack for each repetition.
 PATTERNS = {
-    "mail": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "mail": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?:\b(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*\"?[^\s\"]{6,}\"?)|\bAKIA[0-9A-Z]{16}\b",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])",

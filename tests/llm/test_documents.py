@@ -135,6 +135,14 @@ def test_cards_beside_other_numbers(spark):
         assert found[i].startswith(found[0] + " ") and found[i][17:] != texts[i][17:]
 
 
+def test_very_long_addresses(spark):
+    texts = ["a@b" + ".c" * 500_000, "a." * 500_000 + "@b.c", "a@" * 500_000, "+1" * 500_000, "1.2" * 300_000, "-" * 1_000_000]
+    documents = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    found = {row["doc_id"]: row["text"] for row in pseudonymised_texts(documents, "test key").collect()}
+    assert re.fullmatch("user-[0-9a-f]{16}@mail.invalid", found[0])
+    assert [found[i] for i in (2, 5)] == [texts[i] for i in (2, 5)]
+
+
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(2000).select(F.col("id").alias("doc_id"), F.format_string("+1 (258) 555-%04d", "id").alias("text"))
     assert pseudonymised_texts(numbers, "test key").select("text").distinct().count() == 2000
