@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from crashlens.plans.reports import run_reports
 from crashlens.schemas import TABLE_NAMES
-from crashlens.sources.tables import load_tables, table_path
+from crashlens.sources.tables import ONE_LINE_RECORDS, load_tables, table_path
 
 
 def table_and_path(text: str) -> tuple[str, str]:
@@ -40,6 +40,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--table", action="append", default=[], type=table_and_path, metavar="TABLE=PATH", help="file or folder of one extract")
     parser.add_argument("--output", required=True, help="folder that receives result folders 1 to 10")
     parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "orc", "json"])
+    parser.add_argument("--one-line-records", action="store_true", help="CSV fields hold no line breaks, so large files can be read in parallel")
     parser.add_argument("--output-format", default="csv", choices=["csv", "parquet", "orc", "json"])
     return parser.parse_args(argv)
 
@@ -47,7 +48,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("crashlens-reports").getOrCreate()
-    tables = load_tables(spark, table_paths(args), args.input_format)
+    options = ONE_LINE_RECORDS if args.input_format == "csv" and args.one_line_records else None
+    tables = load_tables(spark, table_paths(args), args.input_format, options)
     answers = run_reports(spark, tables, args.output, args.output_format)
     for row in answers.orderBy("analysis", "position").collect():
         print(f"{row.analysis}.{row.position}\t{row.answer}")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +27,16 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    # Each file's header must have the names in the same order; else the read fails and names the file.
+    # Where files are read with a given schema, each one's header must have its names in that order; else the read fails and names the file.
     "enforceSchema": "false",
 }
 
+# For extracts without line breaks inside fields: large files are then split among tasks.
+ONE_LINE_RECORDS = {"multiLine": "false"}
+
+# Headers that are read at once.
+HEADER_THREADS = 16
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that some analysis reads."""
@@ -69,19 +78,34 @@ def table_path(base: str, table: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{table}.{fmt}"
 
 
+def files_by_header(spark: SparkSession, path: str, options: dict) -> list[list[str]]:
+    """The CSV files at ``path``, a file or a folder, in groups with the same header.
+
+    Only names and first lines are read.  Files without any line are left out."""
+    files = [row.path for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+    header = lambda file: tuple(spark.read.options(**options).csv(file).columns)
+    with ThreadPoolExecutor(HEADER_THREADS) as threads:
+        headers = list(threads.map(header, files)) if len(files) > 1 else [("",)] * len(files)
+    groups = defaultdict(list)
+    for file, names in sorted(zip(files, headers, strict=True)):
+        if names:
+            groups[names].append(file)
+    return list(groups.values())
+
+
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read one extract and conform it to its declared types.
 
     CSV is read as text with a header and then cast by name, so no pass over
-    the data is spent on type inference and a reordered file still binds
-    each value to the right column.
+    the data is spent on type inference.  Each file is bound by its own header:
+    files of one extract may have their columns in any order.
     """
-    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS).option("inferSchema", "false")
-    if options:
-        reader = reader.options(**options)
-    return conform(reader.load(path), table)
+        options = CSV_READ_OPTIONS | {"inferSchema": "false"} | (options or {})
+    reader = spark.read.format(fmt).options(**(options or {}))
+    groups = files_by_header(spark, path, options) if fmt == "csv" else []
+    parts = [conform(reader.load(files), table) for files in groups or [path]]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 class CrashTables:

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from crashlens.plans import reports as R
+from crashlens.plans.quality import matching_rows
 from crashlens.sources.sinks import write_table
-from crashlens.sources.tables import load_folder, read_table, table_path
+from crashlens.sources.tables import ONE_LINE_RECORDS, CrashTables, MissingColumnError, load_folder, read_table, table_path
 
 
 def test_csv_extracts_give_same_answers(spark, folder):
@@ -23,8 +24,43 @@ def test_csv_extracts_give_same_answers(spark, folder):
     assert got == want
 
 
-def test_files_with_other_column_order_fail_by_name(spark, tmp_path):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('CRASH_ID,DAMAGED_PROPERTY\n1," FENCE\nAND GATE"\n2,""\n')
+    (tmp_path / "b c.csv").write_text("DAMAGED_PROPERTY,CRASH_ID\nPOLE,3\n,4\n")
+    (tmp_path / "d.csv").write_text("NOTE,DAMAGED_PROPERTY,CRASH_ID\nseen,NONE,5\n")
+    (tmp_path / "only_header.csv").write_text("DAMAGED_PROPERTY,CRASH_ID\n")
+    (tmp_path / "empty.csv").write_text("")
+    found = read_table(spark, str(tmp_path), "crash_damages", "csv")
+    assert dict(found.dtypes) == {"CRASH_ID": "bigint", "DAMAGED_PROPERTY": "string", "NOTE": "string"}
+    rows = found.select("CRASH_ID", "DAMAGED_PROPERTY", "NOTE").collect()
+    assert sorted(map(tuple, rows)) == [(1, " FENCE\nAND GATE", None), (2, "", None), (3, "POLE", None), (4, None, None), (5, "NONE", "seen")]
+    assert read_table(spark, str(tmp_path / "b c.csv"), "crash_damages", "csv").count() == 2
+
+
+def test_a_file_without_a_column_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("CRASH_ID,DAMAGED_PROPERTY\n1,FENCE\n")
-    (tmp_path / "b.csv").write_text("DAMAGED_PROPERTY,CRASH_ID\nPOLE,3\n")
-    with pytest.raises(Exception, match=r"[ab]\.csv"):
-        read_table(spark, str(tmp_path), "crash_damages", "csv").collect()
+    (tmp_path / "b.csv").write_text("CRASH_ID\n2\n")
+    with pytest.raises(MissingColumnError, match="crash_damages has no column DAMAGED_PROPERTY"):
+        read_table(spark, str(tmp_path), "crash_damages", "csv")
+
+
+def test_large_files_are_split_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("CRASH_ID,DAMAGED_PROPERTY\n" + "".join(f"{i},FENCE\n" for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        whole, split = (read_table(spark, str(tmp_path), "crash_damages", "csv", options) for options in (None, ONE_LINE_RECORDS))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.distinct().count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rows_match_as_often_as_they_occur(spark, small_folder):
+    originals = load_folder(spark, small_folder)
+    damages = spark.createDataFrame([(1, "A")] * 3 + [(2, None)], "CRASH_ID long, DAMAGED_PROPERTY string")
+    other = spark.createDataFrame([(1, "A")] * 2 + [(2, None), (2, "")], "CRASH_ID long, DAMAGED_PROPERTY string")
+    tables = [CrashTables(originals.by_name() | {"crash_damages": df}) for df in (damages, other)]
+    rows = {row[0]: tuple(row[1:]) for row in matching_rows(*tables).collect()}
+    assert rows.pop("crash_damages") == (4, 3)
+    assert all(read == equal > 0 for read, equal in rows.values())
