@@ -1,16 +1,14 @@
 """Bounded-memory estimates for very large tables: distinct counts, frequent
 values and quantiles, each with a stated error bound.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge on the map side, so a group's state is a fixed-size sketch however
-many rows it has.  Sketches are near but not always exactly right for tiny
-groups, so groups whose estimate is small are recounted exactly; those
-groups are small by construction, so the recount is cheap.
+All of them are sketches: summaries of fixed size that are filled in parallel
+and then merged, so a group's state doesn't grow with its rows or its distinct
+values.  On small tables the distinct counts and frequent values are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import digit_age, valid_vin
@@ -51,21 +49,26 @@ GROUP BY 1
 """
 
 
+# Values a frequency sketch keeps.  Exact up to so many; beyond, counts are at most 0.03% of all rows too high, never too low.
+TRACKED_VALUES = 10_000
+# Sketches are merged in so many groups first, as one task would take long to merge those of very many partitions.
+MERGE_GROUPS = 256
+
+
 def approx_frequent_makes(units: DataFrame, share: float = 0.01) -> DataFrame:
-    """Makes holding at least ``share`` of all unit rows, with their row counts.
+    """Makes holding at least ``share`` of all unit rows, with their estimated row counts.
 
-    One scan: rows are counted per make (NULL included) in a hash
-    aggregation combined on the map side, so its state is bounded by the
-    number of distinct makes; the table total is the sum of those per-make
-    counts, over a window on the aggregated rows (one row per make).  The
-    counts are exact, which meets any error bound.
+    One scan and bounded memory, however many distinct makes there are.  No such make is
+    missed; one that has up to 0.03% of all rows less may be reported too.
     """
-    counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy())
-    with_total = counts.withColumn("_total", total)
-    return with_total.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("_rows") >= F.lit(share) * F.col("_total"))).select(
-        "VEH_MAKE_ID", F.col("_rows").cast("double").alias("rows_estimate")
+    tracked = F.lit(TRACKED_VALUES)
+    partial = units.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.call_function("approx_top_k_accumulate", F.col("VEH_MAKE_ID"), tracked).alias("_sketch")
     )
+    merged = partial.groupBy(F.lit("all").alias("_all")).agg(F.sum("_rows").alias("_total"), F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"))
+    most = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(min(TRACKED_VALUES, int(1.1 / share) + 2)))
+    found = merged.select("_total", F.explode(most).alias("_make")).where(F.col("_make.item").isNotNull() & (F.col("_make.count") >= F.lit(share) * F.col("_total")))
+    return found.select(F.col("_make.item").alias("VEH_MAKE_ID"), F.col("_make.count").cast("double").alias("rows_estimate"))
 
 
 APPROX_FREQUENT_MAKES_SQL = """

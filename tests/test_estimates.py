@@ -4,10 +4,12 @@ import math
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.functions.columns import normal_form
 from crashlens.plans import estimates as E
+from tests.compare import assert_same
 from tests.conftest import duck
 
 
@@ -41,6 +43,28 @@ def test_sketch_path_used_for_large_groups(spark):
     assert abs(got["big"] - 5000) <= 250
 
 
+def test_frequent_makes_among_millions_of_others(spark):
+    # Made-up makes: some with a known share of the rows, and a new one in every other row.
+    n = 4_000_000
+    shares = {"LARGE": 0.2, "JUST ENOUGH": 0.01, "BETWEEN": 0.0095, "TOO RARE": 0.0089}
+    make, start = F.concat(F.lit("MAKE "), "id"), 0
+    for name, share in shares.items():
+        make, start = F.when(F.col("_place").between(start, start + share * n - 1), name).otherwise(make), start + round(share * n)
+    make = F.when(F.col("_place") >= n - 1000, None).otherwise(make)
+    units = spark.range(n, numPartitions=40).withColumn("_place", (F.col("id") * 1_000_003) % n).select(make.alias("VEH_MAKE_ID"))
+    found = dict(map(tuple, E.approx_frequent_makes(units).collect()))
+    assert {"LARGE", "JUST ENOUGH"} <= set(found) <= {"LARGE", "JUST ENOUGH", "BETWEEN"}
+    assert all(0 <= estimate - shares[make] * n <= 0.0003 * n for make, estimate in found.items())
+
+
+def test_frequent_makes_of_small_tables_are_exact(spark, folder):
+    assert_same(jobs.approx_frequent_makes(spark, folder), duck(folder), E.APPROX_FREQUENT_MAKES_SQL)
+
+
+def test_frequent_makes_without_rows(spark):
+    assert E.approx_frequent_makes(spark.createDataFrame([], "VEH_MAKE_ID string")).count() == 0
+
+
 def test_age_quartiles(spark, folder):
     t = pq.read_table(os.path.join(folder, "crash_persons.parquet"), columns=["PRSN_INJRY_SEV_ID", "PRSN_AGE"]).to_pylist()
     ages = {}
