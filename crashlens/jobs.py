@@ -22,6 +22,7 @@ from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
 from crashlens.plans import rollups as U
 from crashlens.plans import times as T
+from crashlens.plans import totals
 from crashlens.plans import variants as V
 from crashlens.plans import vehicles as W
 from crashlens.session import shared_folder
@@ -122,7 +123,8 @@ def speeding_makes_as_asked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.answer_summary(R.analysis_results(_tables(spark, folder)))
+    """The ten short answers, from totals that take one scan of each extract."""
+    return totals.answer_summary(spark, _tables(spark, folder))
 
 
 def variant_answer_summary(spark: SparkSession, folder: str) -> DataFrame:

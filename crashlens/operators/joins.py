@@ -30,19 +30,22 @@ def count_pairs(
     sides: Sequence[tuple[DataFrame, str | Sequence[str] | None]],
     on: str | Sequence[str] = "CRASH_ID",
     name: str = "count",
+    rows: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of the inner join of ``sides`` on ``on``, counted per grouping key.
 
     ``sides`` holds (frame, grouping columns of that frame) pairs; already
     filtered frames give the count of joined rows that pass the filters.
     Equal to ``a.join(b, on).join(c, on).groupBy(keys).count()`` but the
-    per-crash work is the product of distinct keys, not of rows.
+    per-crash work is the product of distinct keys, not of rows.  Where rows
+    were merged before, ``rows`` names each side's column with their number.
     """
     on_cols = _as_list(on)
     reduced = []
     for i, (frame, keys) in enumerate(sides):
         keys = _as_list(keys)
-        reduced.append(frame.groupBy(*on_cols, *keys).agg(F.count(F.lit(1)).alias(f"_n{i}")))
+        number = F.sum(rows[i]) if rows else F.count(F.lit(1))
+        reduced.append(frame.groupBy(*on_cols, *keys).agg(number.alias(f"_n{i}")))
     joined = reduce(lambda a, b: a.join(b, on_cols, "inner"), reduced)
     product = reduce(lambda a, b: a * b, [F.col(f"_n{i}") for i in range(len(reduced))])
     keys = [k for _, ks in sides for k in _as_list(ks)]

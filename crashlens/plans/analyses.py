@@ -46,9 +46,13 @@ HAVING SUM(DEATH_CNT) > 2
 """
 
 
+def two_wheeled(units: DataFrame, marker: str = "MOTORCYCLE") -> DataFrame:
+    return units.where(F.col("VEH_BODY_STYL_ID").contains(marker))
+
+
 def two_wheelers(units: DataFrame, marker: str = "MOTORCYCLE") -> DataFrame:
     """Unit rows whose body style mentions ``marker``, repeats kept, all unit columns."""
-    return units.where(F.col("VEH_BODY_STYL_ID").contains(marker)).select(*S.UNITS_COLUMNS)
+    return two_wheeled(units, marker).select(*S.UNITS_COLUMNS)
 
 
 TWO_WHEELERS_SQL = """
@@ -56,10 +60,14 @@ SELECT * FROM crash_units WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE')
 """
 
 
+def killed_without_airbag() -> Column:
+    return (F.col("PRSN_INJRY_SEV_ID") == "KILLED") & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
+
+
 def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Top makes by (unit, person) pairs of a crash with a killed person whose airbag stayed off."""
     kept_units = units.where(not_in("VEH_MAKE_ID", S.MAKE_SENTINELS))
-    killed = persons.where((F.col("PRSN_INJRY_SEV_ID") == "KILLED") & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
+    killed = persons.where(killed_without_airbag())
     counts = count_pairs([(kept_units, "VEH_MAKE_ID"), (killed, None)])
     return top_k(counts, "count", "VEH_MAKE_ID", k)
 
@@ -92,10 +100,13 @@ SELECT CRASH_ID, 'Y' AS VEH_HNR_FL FROM (
 """
 
 
+def known_not_female() -> Column:
+    return F.col("PRSN_GNDR_ID").isNotNull() & (F.col("PRSN_GNDR_ID") != "FEMALE")
+
+
 def non_female_states(persons: DataFrame) -> DataFrame:
     """Licence states ranked by person rows whose gender is known and not female."""
-    gender = F.col("PRSN_GNDR_ID")
-    kept = persons.where(gender.isNotNull() & (gender != "FEMALE") & not_in("DRVR_LIC_STATE_ID", S.LICENCE_STATE_SENTINELS))
+    kept = persons.where(known_not_female() & not_in("DRVR_LIC_STATE_ID", S.LICENCE_STATE_SENTINELS))
     counts = kept.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("count"))
     return sort_descending(counts, "count", "DRVR_LIC_STATE_ID")
 
@@ -110,13 +121,17 @@ ORDER BY count DESC, DRVR_LIC_STATE_ID
 """
 
 
+def casualties() -> Column:
+    """Injuries plus deaths in a unit; NULL if either is."""
+    return F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
+
+
 def make_casualties(units: DataFrame) -> DataFrame:
     """Per known make: casualties (injuries plus deaths, a row with either NULL adds nothing) and unit rows."""
-    casualties = F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
     return (
         units.where(not_in("VEH_MAKE_ID", S.MAKE_SENTINELS))
         .groupBy("VEH_MAKE_ID")
-        .agg(F.sum(casualties).alias("casualties"), F.count(F.lit(1)).alias("unit_rows"))
+        .agg(F.sum(casualties()).alias("casualties"), F.count(F.lit(1)).alias("unit_rows"))
     )
 
 
@@ -193,10 +208,14 @@ LIMIT 5
 SCALE_COLUMNS = ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID")
 
 
+def insured_and_heavily_damaged() -> Column:
+    return any_of(SCALE_COLUMNS, damage_above_as_text) & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
+
+
 def insured_heavy_damage(damages: DataFrame, units: DataFrame) -> DataFrame:
     """Damage-note and unit pairs of a crash: note mentions NONE, unit insured and heavily damaged."""
     notes = damages.where(F.col("DAMAGED_PROPERTY").contains("NONE")).select("CRASH_ID", "DAMAGED_PROPERTY")
-    heavy = units.where(any_of(SCALE_COLUMNS, damage_above_as_text) & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE"))
+    heavy = units.where(insured_and_heavily_damaged())
     return notes.join(heavy, "CRASH_ID", "inner").select(
         "CRASH_ID", "DAMAGED_PROPERTY", *[c for c in S.UNITS_COLUMNS if c != "CRASH_ID"]
     )

@@ -148,17 +148,21 @@ def run_reports(
     chosen = set(results) if analyses is None else set(analyses)
     stored = {}
     for n in sorted(results):
-        path = result_path(output_root, n)
-        result = results[n]
         if n in chosen:
-            if n in RANKED_OUTPUTS:
-                write_single_file(result, path, fmt, rank_order(*RANKED_OUTPUTS[n]), options)
-            else:
-                write_table(result, path, fmt, options)
-        stored[n] = read_result(spark, path, result, fmt, options)
+            store_result(results[n], output_root, n, fmt, options)
+        stored[n] = read_result(spark, result_path(output_root, n), results[n], fmt, options)
     return answer_summary(stored)
 
 
+def store_result(result: DataFrame, output_root: str, analysis: int, fmt: str = "csv", options: dict | None = None) -> None:
+    """Replaces the result folder of one analysis."""
+    path = result_path(output_root, analysis)
+    if analysis in RANKED_OUTPUTS:
+        write_single_file(result, path, fmt, rank_order(*RANKED_OUTPUTS[analysis]), options)
+    else:
+        write_table(result, path, fmt, options)
+
+
 def result_path(output_root: str, analysis: int) -> str:
     return f"{output_root.rstrip('/')}/{analysis}"
 
@@ -169,7 +173,9 @@ def missing_results(spark: SparkSession, output_root: str) -> set[int]:
     for n in ANALYSIS_INPUTS:
         try:
             spark.read.format("text").load(result_path(output_root, n))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             missing.add(n)
     return missing
 

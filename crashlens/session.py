@@ -36,3 +36,10 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/lineage/{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def kept_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read again, for results that several later steps read in part."""
+    path = f"{shared_folder(spark)}/kept/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
