@@ -16,21 +16,17 @@ ranking, which needs the whole current state.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from crashlens import schemas as S
 from crashlens.functions.columns import not_in
 from crashlens.operators.ranking import rank_slice, top_k
 from crashlens.plans import analyses as A
-from crashlens.plans import reports as R
 from crashlens.plans import rollups as U
-from crashlens.sources.tables import CSV_READ_OPTIONS, CrashTables, conform, read_table
-from crashlens.streaming.changes import change_writer, has_no_files, latest_rows
+from crashlens.sources.tables import CSV_READ_OPTIONS, conform
+from crashlens.streaming.changes import change_writer, latest_rows
 
 
 def table_stream(
@@ -55,20 +51,6 @@ def table_stream(
     return conform(reader.load(folder), table)
 
 
-def landed_tables(spark: SparkSession, folders: dict[str, str], fmt: str = "parquet") -> CrashTables:
-    """The extracts landed so far; a table without files yet is empty, with its declared columns."""
-
-    def landed(table: str) -> DataFrame:
-        try:
-            return read_table(spark, folders[table], table, fmt)
-        except AnalysisException as error:
-            if not has_no_files(error):
-                raise
-            return conform(spark.createDataFrame([], S.declared_schema(table)), table)
-
-    return CrashTables({table: partial(landed, table) for table in S.TABLE_NAMES})
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
@@ -234,45 +216,3 @@ def crash_rollup_current(spark: SparkSession, changes_path: str) -> DataFrame:
     )
     damages = grain.where(src == "damage").groupBy("CRASH_ID").agg(F.sum("rows").alias("damage_notes"))
     return U.combine_crash_summaries(units, persons, charges, damages)
-
-
-def report_refresh_stream(
-    spark: SparkSession,
-    folders: dict[str, str],
-    output_root: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    output_fmt: str = "csv",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Rerun the report job over everything in the six extract folders whenever new
-    files land in any of them.
-
-    Each refresh rewrites the result folders of the analyses that read a
-    table with new files, plus any folder not written yet; the others
-    already match the inputs they read.  A micro-batch replayed after a
-    failure rewrites the same folders again, so a restart leaves the same
-    results as one clean run.
-    """
-    arrivals = None
-    for table in S.TABLE_NAMES:
-        files = table_stream(spark, folders[table], table, fmt).select(F.lit(table).alias("table_name"))
-        arrivals = files if arrivals is None else arrivals.unionByName(files)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        landed = {r.table_name for r in batch.select("table_name").distinct().collect()}
-        if not landed:
-            return
-        stale = {n for n, inputs in R.ANALYSIS_INPUTS.items() if inputs & landed} | R.missing_results(session, output_root)
-        R.run_reports(session, landed_tables(session, folders, fmt), output_root, output_fmt, analyses=stale)
-
-    writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
-    return _trigger(writer, available_now).start()
-
-
-def report_answers(spark: SparkSession, folders: dict[str, str], output_root: str, fmt: str = "parquet", output_fmt: str = "csv") -> DataFrame:
-    """The answer summary of the result folders a report refresh last wrote."""
-    shapes = R.analysis_results(landed_tables(spark, folders, fmt))
-    stored = {n: R.read_result(spark, f"{output_root.rstrip('/')}/{n}", shapes[n], output_fmt) for n in shapes}
-    return R.answer_summary(stored)

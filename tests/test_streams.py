@@ -10,7 +10,9 @@ from crashlens.plans import analyses as A
 from crashlens.plans import reports as R
 from crashlens.plans import rollups as U
 from crashlens.sources.sinks import write_table
+from crashlens.sources.tables import CrashTables
 from crashlens.streaming import jobs as J
+from crashlens.streaming import refresh
 from tests.micro import CHARGES, DAMAGES, PERSONS, UNITS, frame, micro_tables
 
 
@@ -142,6 +144,20 @@ def test_report_refresh_rewrites_what_changed(spark, micro):
     for i, part in enumerate(({**tables, S.CHARGES: charges.where("CRASH_ID <> 5")}, {S.CHARGES: charges.where("CRASH_ID = 5")})):
         for name, df in part.items():
             _land(df, roots[name], i)
-        J.report_refresh_stream(spark, folders, out, ck).awaitTermination()
-    got = _rows(J.report_answers(spark, folders, out))
+        refresh.report_refresh_stream(spark, folders, out, ck).awaitTermination()
+    got = _rows(refresh.report_answers(spark, folders, out))
     assert got == _rows(R.answer_summary(R.analysis_results(micro_tables(spark))))
+
+
+def test_totals_grow_by_what_each_part_adds(spark):
+    tables, state = micro_tables(spark).by_name(), _scratch()
+    parts = [("CRASH_ID % 3 = 0", "CRASH_ID % 3 <> 0"), ("CRASH_ID % 3 <> 0", "CRASH_ID % 2 = 0"), ("false", "CRASH_ID % 2 = 1 AND CRASH_ID % 3 = 0")]
+    so_far = {name: df.limit(0) for name, df in tables.items()}
+    for batch_id, (of_units, of_others) in enumerate([*parts, parts[-1]]):
+        new = {name: df.where(of_units if name == S.UNITS else of_others) for name, df in tables.items()}
+        results = refresh.add_rows(spark, state, min(batch_id, 2), new)  # the last batch runs twice
+        if batch_id < 3:
+            so_far = {name: df.union(new[name]) for name, df in so_far.items()}
+        expected = R.analysis_results(CrashTables(so_far))
+        for n, result in results.items():
+            assert _rows(result) == _rows(expected[n]), (batch_id, n)
