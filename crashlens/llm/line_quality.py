@@ -6,11 +6,11 @@ in several of a host's documents is boilerplate, a short one only if it is in
 more than a small share of them, as ordinary texts may have it in common.  Such lines
 are taken out, and a document of which little is left is rejected.
 
-Copies of a document are one document here.  Exact copies have the same text.
-Slightly changed ones are known by what is left of them without the lines that
-others share, edited or not: nothing in most copies of an article, and something
-different in each document that has only a menu or a notice in common.  So a much copied
-article is not taken for boilerplate.  All work is in built-in column functions.
+Every different document counts for a line, but copies of one article count as
+one.  Exact copies have the same text.  Slightly changed ones are known by what
+is left of them without the lines that others share, edited or not: nothing in
+most copies, and a part in the rest, which are told by a shared line that mostly
+stands in such copies.  All work is in built-in column functions.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.columns import let
+from crashlens.llm.stored import stored_table
 
 _SPACE = "[\\x20\\x09-\\x0D]+"
 #: A line is boilerplate in so many of its host's documents; a short one in more than this share of them, too.
@@ -27,8 +28,8 @@ LINE_SHARE, LINE_DOCUMENTS = 0.01, 10
 _LONG = "(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]++){9}[^\\x20\\x09-\\x0D]"
 #: Lines with the same smallest hash of so many words in a row are versions of one line.
 WINDOW = 5
-#: For each text that has nothing of its own, so many others that have are taken for edited copies of it.
-EDITED_COPIES = 0.5
+#: A document with more than this share of its characters in lines of its own is no edited copy.
+OWN_SHARE = 0.7
 #: A document is depleted if less than this share of its characters is left.
 LEAST_LEFT = 0.3
 
@@ -100,19 +101,33 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", share: float =
         return F.when(compared != "", F.struct(F.xxhash64(compared).alias("line"), _version(compared).alias("version"), compared.rlike(_LONG).alias("long"), F.length(line).alias("chars")))
 
     hashed = documents.select(*_row_key(host), F.coalesce(host, F.lit("")).alias("_host"), F.xxhash64("text").alias("_text"), F.transform(F.split("text", "\n"), hashes).alias("_lines"))
-    placed = hashed.select("_id", "_row", "_host", "_text", F.posexplode("_lines").alias("place", "_line")).where(F.col("_line").isNotNull()).select("_id", "_row", "_host", "_text", "place", "_line.*")
+    lines = hashed.select("_id", "_row", "_host", "_text", F.posexplode("_lines").alias("place", "_line")).where(F.col("_line").isNotNull())
+    placed = stored_table(documents.sparkSession, lines.select("_id", "_row", "_host", "_text", "place", "_line.*"))  # lines are hashed only once
     shared = placed.groupBy("_host", "version", "_text").agg(F.lit(1).alias("_one")).groupBy("_host", "version").agg(F.count("_one").alias("_n")).where(F.col("_n") >= least)
     marked = placed.join(shared.select("_host", "version", F.lit(True).alias("_shared")), ["_host", "version"], "left")
-    # What a document has of its own is known by its smallest hash; null if it has nothing.
+    # What a document has of its own is known by its smallest hash; null if it has nothing.  What it shares, by the first and
+    # the last of its shared lines in an order by hash, long ones before short: most copies of an article agree in both.
+    is_own, place_in_order = F.col("_shared").isNull(), F.struct(~F.col("long"), "version")
     parted = marked.groupBy("_id", "_row", "_host", "_text").agg(
-        F.min(F.when(F.col("_shared").isNull(), F.col("version"))).alias("_own"),
-        F.collect_list(F.when(F.col("_shared"), F.struct("place", "line", "long", "chars"))).alias("_lines"),
+        F.min(F.when(is_own, F.col("version"))).alias("_own"),
+        (F.coalesce(F.sum(F.when(is_own, F.col("chars"))), F.lit(0)) > OWN_SHARE * F.sum("chars")).alias("_apart"),
+        F.min(F.when(~is_own, place_in_order))["version"].alias("_first"),
+        F.max(F.when(~is_own, F.struct("long", "version")))["version"].alias("_last"),
+        F.collect_list(F.when(~is_own, F.struct("place", "line", "long", "chars"))).alias("_lines"),
     )
-    candidates = parted.select("_id", "_row", "_host", "_text", "_own", F.explode("_lines").alias("_line")).select("*", "_line.*")
-    by_own = candidates.groupBy("_host", "line", "long", "_own", "_text").agg(F.lit(1).alias("_one")).groupBy("_host", "line", "long", "_own").agg(F.count("_one").alias("_texts"))
-    n_documents = F.count("_own") - EDITED_COPIES * F.sum(F.when(F.col("_own").isNull(), F.col("_texts")).otherwise(F.col("_texts") - 1))
+    parted = stored_table(documents.sparkSession, parted.where(F.size("_lines") > 0))
+    ends = parted.groupBy("_host", "_first", "_last", "_own", "_text").agg(F.lit(1).alias("_one"))
+    ends = ends.select("_host", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("_end"), F.col("_own").isNull().alias("_bare"))
+    copied = ends.groupBy("_host", "_end").agg(F.count_if("_bare").alias("_n"), F.count("*").alias("_all")).where("2 * _n > _all").select("_host", "_end", F.lit(True).alias("_copied"))
+    told = parted
+    for end in ("_first", "_last"):
+        told = told.join(copied.select("_host", F.col("_end").alias(end), F.col("_copied").alias(f"{end}_copied")), ["_host", end], "left")
+    is_copy = F.col("_own").isNull() | (~F.col("_apart") & F.coalesce("_first_copied", "_last_copied", F.lit(False)))
+    counted_as = F.struct(is_copy.alias("copy"), F.when(is_copy, F.col("_first")).otherwise(F.col("_own")).alias("of"))
+    candidates = told.select("_id", "_row", "_host", counted_as.alias("_document"), F.explode("_lines").alias("_line")).select("_id", "_row", "_host", "_document", "_line.*")
+    by_document = candidates.groupBy("_host", "line", "long", "_document").agg(F.lit(1).alias("_one"))
     sizes = documents.select(F.coalesce(host, F.lit("")).alias("_host"), F.xxhash64("text").alias("_text")).distinct().groupBy("_host").agg(F.count("*").alias("n_host"))
-    frequent = by_own.groupBy("_host", "line", "long").agg(n_documents.alias("n_documents")).where(F.col("n_documents") >= least).join(sizes, "_host").where(F.col("long") | (F.col("n_documents") > share * F.col("n_host")))
+    frequent = by_document.groupBy("_host", "line", "long").agg(F.count("_one").alias("n_documents")).where(F.col("n_documents") >= least).join(sizes, "_host").where(F.col("long") | (F.col("n_documents") > share * F.col("n_host")))
     found = candidates.join(frequent.select("_host", "line"), ["_host", "line"])
     return found.groupBy("_id", "_row", "place").agg(F.first("chars").alias("chars")).groupBy("_id", "_row").agg(F.array_sort(F.collect_list("place")).alias("removed"), F.sum("chars").alias("removed_chars"))
 
@@ -135,8 +150,11 @@ def judged_documents(documents: DataFrame, host: str = "source") -> DataFrame:
 
 
 def clean_documents(documents: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that the rules keep, in their own columns, without their boilerplate lines."""
-    base = documents.where(~let(text_counts(F.col("text")), fails_alone)).select("*", *_row_key(host), F.length("text").alias("_chars"))
+    """The documents that the rules keep, in their own columns, without their boilerplate lines.
+
+    Columns may have any names; those beside doc_id, text and ``host`` are only passed on."""
+    good = documents.where(~let(text_counts(F.col("text")), fails_alone))
+    base = good.select(F.struct(*documents.columns).alias("_document"), *_row_key(host), F.length("text").alias("_chars"))
     judged = base.join(boilerplate_lines(documents, host), ["_id", "_row"], "left").where(~_is_depleted())
 
     def without(lines: Column) -> Column:
@@ -144,6 +162,6 @@ def clean_documents(documents: DataFrame, host: str = "source") -> DataFrame:
         bounds = F.arrays_zip(F.concat(F.array(F.lit(-1)), "removed").alias("a"), F.concat("removed", F.array(F.size(lines))).alias("b"))
         return F.flatten(F.transform(bounds, lambda x: F.slice(lines, x["a"] + 2, x["b"] - x["a"] - 1)))
 
-    cleaned = F.array_join(let(F.split("text", "\n"), without), "\n")
-    judged = judged.withColumn("text", F.when(F.col("removed").isNotNull(), cleaned).otherwise(F.col("text")))
-    return judged.select(*documents.columns)
+    text = F.col("_document.text")
+    cleaned = F.when(F.col("removed").isNotNull(), F.array_join(let(F.split(text, "\n"), without), "\n")).otherwise(text)
+    return judged.select(*[(cleaned if name == "text" else F.col("_document").getField(name)).alias(name) for name in documents.columns])

@@ -197,10 +197,12 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` gives the same pseudonyms in every run; whoever has it can
     undo the permutations.  Null and empty texts stay as they are."""
-    found = documents.withColumn("_found", F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
+    found = documents.select(F.struct(*documents.columns).alias("_document"), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("_found"))
+    before = F.col("_document.text")
     aliases = F.transform("_found", lambda x: pseudonym(x, key))
-    joined = F.array_join(F.zip_with(F.split("text", _ANY, -1), aliases, lambda between, alias: F.concat(between, F.coalesce(alias, F.lit("")))), "")
-    return found.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))).select(*documents.columns)
+    joined = F.array_join(F.zip_with(F.split(before, _ANY, -1), aliases, lambda between, alias: F.concat(between, F.coalesce(alias, F.lit("")))), "")
+    text = F.when(F.size("_found") > 0, joined).otherwise(before)
+    return found.select(*[(text if name == "text" else F.col("_document").getField(name)).alias(name) for name in documents.columns])
 
 
 def pseudonymised_texts(documents: DataFrame, key: str) -> DataFrame:

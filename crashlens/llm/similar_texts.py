@@ -266,5 +266,7 @@ def distinct_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are one document; rows without one stay."""
     spare = similar_texts(spark, documents).where("doc_id <> class_id").select("doc_id").distinct()
-    kept = documents.join(spare, "doc_id", "left_anti").withColumn("_own", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-    return kept.dropDuplicates(["doc_id", "_own"]).select(*documents.columns)
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    kept = documents.select("doc_id", own.alias("_own"), F.struct(*documents.columns).alias("_document")).join(spare, "doc_id", "left_anti")
+    one = kept.dropDuplicates(["doc_id", "_own"])
+    return one.select(*[F.col("_document").getField(name).alias(name) for name in documents.columns])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.conversations import rendered_conversations
 from crashlens.llm.line_quality import boilerplate_lines, clean_documents, judged_documents
-from crashlens.llm.pseudonyms import pseudonymised_texts
+from crashlens.llm.pseudonyms import pseudonymised, pseudonymised_texts
 from crashlens.llm.quality_model import scored_documents
 from crashlens.llm.similar_texts import distinct_documents, similar_texts
 
@@ -61,6 +61,26 @@ def test_several_shared_lines(spark, n, n_shared, n_own):
     assert n_own > 1 or not any(row["kept"] for row in judged)
 
 
+def test_pages_of_shared_text_do_not_hide_a_menu(spark):
+    menu, pick = prose("menu", 8), random.Random(1)
+    paragraphs = [prose(f"paragraph {i}", 40) for i in range(20)]
+    articles = [f"{menu}\n{prose(f'article {i}', 80)}" for i in range(40)]
+    pages = ["\n".join([menu, *pick.sample(paragraphs, 5)]) for _ in range(100)]
+    for texts in (articles, articles + pages):
+        rows = [(i, text, "host", None) for i, text in enumerate(texts)]
+        found = {row["_id"]: row["removed"] for row in boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert all(0 in found[i] for i in range(len(texts)))
+        assert all(found[i] == [0] for i in range(40))
+
+
+def test_columns_with_any_names(spark):
+    names = ["removed", "_found", "_own", "_id", "_chars", "line", "version", "class_id", "_document"]
+    documents = spark.createDataFrame([(1, prose(1), "host", *names)], "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in names))
+    for stage in (clean_documents, lambda d: pseudonymised(d, "test key"), lambda d: distinct_documents(spark, d)):
+        assert [tuple(row) for row in stage(documents).collect()] == [(1, prose(1), "host", *names)]
+        assert stage(documents).columns == documents.columns
+
+
 def test_long_lines_in_a_large_host(spark):
     long, short = prose("long", 50), prose("short", 5)
     rows = [(i, f"{prose(i, 12)}\n{short}\n{long}" if i < 12 else prose(i, 12), "host", None) for i in range(1500)]
