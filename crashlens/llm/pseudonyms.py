@@ -24,7 +24,7 @@ PATTERNS = {
     "secret": r"(?:\b(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*\"?[^\s\"]{6,}\"?)|\bAKIA[0-9A-Z]{16}\b",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])",
-    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
 }
 #: Digits with at most a space or hyphen between them, up to where another kind begins.  Cards are looked for within.
@@ -33,6 +33,8 @@ PATTERNS["card"] = rf"(?<!\d)\d(?:[ -]?(?!{'|'.join(PATTERNS.values())})\d){{12,
 _CARD_LAYOUTS = [r"\d{13,19}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}"]
 _CARD_GROUPINGS = [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in (16, 15, 19, 18, 17, 14, 13)]
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: A plus sign and a country's calling code, which is the same in every way to write a number.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _ROUNDS = 8
 #: Dates are permuted within spans of this many days from 1950 on: 75 x 487, a hundred years.
 _SPAN = (75, 487)
@@ -87,8 +89,8 @@ def _number(found: Column, key: str, kind: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """A country code that stands apart stays."""
-    code = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The country code stays, so a number has one pseudonym in all notations."""
+    code = F.regexp_extract(found, _COUNTRY, 0)
     return let(code, lambda code: F.concat(code, _number(F.substring(found, F.length(code) + 1, F.length(found)), key, "phone")))
 
 
@@ -149,19 +151,27 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Another date, written alike.  What the calendar doesn't have stays."""
+    """Another date, written alike.  What the calendar doesn't have stays.
+
+    With slashes, the day comes first if it can.  Dates where it can't, as the second number is above
+    12, are only exchanged among themselves: else two dates could become one text."""
     high, low = _SPAN
     first = F.lit("1950-01-01").cast("date")
 
     def moved(day: Column) -> Column:
         within = F.pmod(day, F.lit(high * low))
         pair = permuted(F.floor(within / low), within % low, F.lit(high), F.lit(low), key, "date")
-        return let(pair, lambda p: F.date_add(first, (day - within + p["a"] * low + p["b"]).cast("int")))
+        return let(pair, lambda p: (day - within + p["a"] * low + p["b"]).cast("int"))
+
+    def moved_late(day: Column) -> Column:
+        """Moved on until the day of the month is above 12 again, which takes two moves or three as a rule."""
+        is_late = lambda day: F.dayofmonth(F.date_add(first, day)) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.lit(200)), moved(day), lambda now, _: F.when(is_late(now), now).otherwise(moved(now)))
 
     changed = F.lit(None).cast("string")
-    for layout in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
+    for layout, move in {"MM/dd/yyyy": moved_late, "dd/MM/yyyy": moved, "dd.MM.yyyy": moved, "yyyy-MM-dd": moved}.items():
         day = F.datediff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), first)
-        changed = F.when(day.isNotNull(), F.date_format(let(day, moved), layout)).otherwise(changed)
+        changed = F.when(day.isNotNull(), F.date_format(F.date_add(first, let(day, move)), layout)).otherwise(changed)
     return F.coalesce(changed, found)
 
 

@@ -155,6 +155,28 @@ def test_cards_beside_other_numbers(spark):
         assert found[i].startswith(found[0] + " ") and found[i][17:] != texts[i][17:]
 
 
+def test_dates_with_slashes_stay_apart(spark):
+    days = spark.range(36_525).select(F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    texts = days.select(F.explode(F.array(F.date_format("day", "dd/MM/yyyy"), F.date_format("day", "MM/dd/yyyy"))).alias("text")).distinct()
+    found = pseudonymised_texts(texts.select(F.lit(1).alias("doc_id"), "text"), "test key")
+    assert found.count() == texts.count() == found.select("text").distinct().count()
+
+
+def test_telephone_numbers_in_several_notations(spark):
+    same = [["+12585559170", "+1 258 555 9170", "+1 (258) 555-9170", "+1-258-555-9170"], ["+4930123456", "+49 30 123456", "+49 3012 3456"], ["+35312345678", "+353 1234 5678"]]  # made up
+    documents = spark.createDataFrame([(i, text, None, None) for i, texts in enumerate(same) for text in texts], SCHEMA)
+    found = {}
+    for row in pseudonymised_texts(documents, "test key").collect():
+        found.setdefault(row["doc_id"], set()).add(re.sub("[^0-9+]", "", row["text"]))
+    assert all(len(numbers) == 1 and numbers != {same[i][0]} for i, numbers in found.items())
+
+
+def test_numbers_that_are_no_social_security_numbers(spark):
+    texts = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-3456", "123-45-0000"]
+    documents = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    assert not any(row["changed"] for row in pseudonymised_texts(documents, "test key").collect())
+
+
 def test_very_long_addresses(spark):
     texts = ["a@b" + ".c" * 500_000, "a." * 500_000 + "@b.c", "a@" * 500_000, "+1" * 500_000, "1.2" * 300_000, "-" * 1_000_000]
     documents = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
