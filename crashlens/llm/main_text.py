@@ -14,8 +14,9 @@ An element that holds most of the page's text outside links is no boilerplate.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,8 +52,26 @@ class Block(NamedTuple):
     evidence: int
     #: Counts the elements that hold blocks; equal for blocks of one element.
     parent: int
-    #: Words, if most of it is not in links.
-    unlinked: int = 0
+
+
+class _Element(NamedTuple):
+    name: str
+    attributes: str
+    #: Place of the element around it.
+    above: int
+    #: Number of blocks before it.
+    first: int
+
+
+class _Text(NamedTuple):
+    text: str
+    #: Number of words, and whether most of the text is in links.
+    words: int
+    linked: bool
+    #: The block's own element, with its attributes, and the place of the one around it.
+    leaf: str
+    attributes: str
+    parent: int
 
 
 def _context(name: str, attributes: str, above: tuple[int, bool], wraps: bool = False) -> tuple[int, bool]:
@@ -76,44 +95,50 @@ def _context(name: str, attributes: str, above: tuple[int, bool], wraps: bool =
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks in order, without markup, scripts or styles."""
-    wrappers: set[int] = set()
-    while True:
-        blocks, suspects = _read_blocks(html, wrappers)
-        words = [block.unlinked for block in blocks]
-        found = {at for at, (name, first, last) in suspects.items() if sum(words[first:last]) > (_FORM_SHARE if name == "form" else _NAMED_SHARE) * sum(words)}
-        if not found:
-            return blocks
-        wrappers |= found
-
+    texts, elements, ends = _read(html)
+    words = [0, *accumulate(0 if text.linked else text.words for text in texts)]
+    contexts = [(0, False)]
+    for element, end in zip(elements[1:], ends[1:], strict=True):  # each one after that around it
+        share = _FORM_SHARE if element.name == "form" else _NAMED_SHARE
+        wraps = words[end] - words[element.first] > share * words[-1]
+        contexts.append(_context(element.name, element.attributes, contexts[element.above], wraps))
+    blocks = []
+    # Short texts are rarely content, but on a page of few words all are short, so there they count for more.
+    longest = max((text.words for text in texts if not text.linked and not contexts[text.parent][1]), default=0)
+    worth = max(1.0, 24 / max(1, longest))
+    for text in texts:
+        score, boilerplate = _context(text.leaf, text.attributes, contexts[text.parent]) if text.attributes else contexts[text.parent]
+        evidence = score + min(round(text.words * worth), 40) - 8
+        if text.linked:
+            evidence -= 40
+        if text.text[0] == "©":
+            evidence -= 40
+        if text.leaf[:1] == "h" and not boilerplate:
+            evidence += 10
+        blocks.append(Block(text.text, evidence, text.parent))
+    return blocks
 
-def _read_blocks(html: str, wrappers: set[int]) -> tuple[list[Block], dict[int, tuple[str, int, int | None]]]:
-    """The blocks, and the outermost boilerplate elements that may wrap the page: by place, their name, first block and the block after the last.
 
-    ``wrappers`` has the places of elements that are known to do so."""
-    suspects: dict[int, tuple[str, int, int | None]] = {}
-    blocks: list[Block] = []
-    open_elements: list[tuple[str, tuple[int, bool], int, int]] = [("", (0, False), 0, 0)]
-    leaf, leaf_context = "", (0, False)
+def _read(html: str) -> tuple[list[_Text], list[_Element], list[int]]:
+    """The page's texts; its elements that may hold several, the page itself being the first; and the number of texts up to each one's end."""
+    texts: list[_Text] = []
+    elements, ends = [_Element("", "", 0, 0)], [0]
+    inside, open_names = [0], Counter()
+    leaf, leaf_attributes = "", ""
     parts: list[str] = []
-    linked, in_link, parents, at, end = 0, False, 0, 0, len(html)
+    linked, in_link, at, end = 0, False, 0, len(html)
+    tags_end = html.rfind(">") + 1  # what is not closed is no tag
 
     def close_block() -> None:
         nonlocal parts, linked
         words = unescape("".join(parts)).split()
         if words:
             text = " ".join(words)
-            evidence = leaf_context[0] + min(len(words), 40) - 8
-            if linked > len(text) / 2:
-                evidence -= 40
-            if text[0] == "©":
-                evidence -= 40
-            if leaf[:1] == "h" and not leaf_context[1]:
-                evidence += 10
-            blocks.append(Block(text, evidence, open_elements[-1][2], 0 if linked > len(text) / 2 else len(words)))
+            texts.append(_Text(text, len(words), linked > len(text) / 2, leaf, leaf_attributes, inside[-1]))
         parts, linked = [], 0
 
     while at < end:
-        found = _TAG.search(html, at)
+        found = _TAG.search(html, at, tags_end) if at < tags_end else None
         text = html[at : found.start() if found else end]
         if text:
             parts.append(text)
@@ -139,26 +164,25 @@ def _read_blocks(html: str, wrappers: set[int]) -> tuple[list[Block], dict[int,
             continue
         close_block()
         in_link = False
+        leaf = leaf_attributes = ""
         if name in _LEAVES:
-            leaf = "" if closing else name
-            leaf_context = open_elements[-1][1] if closing or not attributes else _context(name, attributes, open_elements[-1][1])
-        else:
             if not closing:
-                parents += 1
-                above = open_elements[-1][1]
-                context = _context(name, attributes, above, at in wrappers)
-                if context[1] and not above[1] and not _context(name, attributes, above, True)[1]:
-                    suspects[at] = name, len(blocks), None
-                open_elements.append((name, context, parents, at))
-            elif any(name == x[0] for x in open_elements[:0:-1]):
-                closed = ""
-                while closed != name:
-                    closed, _, _, place = open_elements.pop()
-                    if place in suspects:
-                        suspects[place] = closed, suspects[place][1], len(blocks)
-            leaf, leaf_context = "", open_elements[-1][1]
+                leaf, leaf_attributes = name, attributes
+        elif not closing:
+            elements.append(_Element(name, attributes, inside[-1], len(texts)))
+            ends.append(0)
+            inside.append(len(elements) - 1)
+            open_names[name] += 1
+        elif open_names[name]:
+            closed = ""
+            while closed != name:
+                place = inside.pop()
+                closed, ends[place] = elements[place].name, len(texts)
+                open_names[closed] -= 1
     close_block()
-    return blocks, suspects
+    for place in inside:
+        ends[place] = len(texts)
+    return texts, elements, ends
 
 
 def content_side(evidence: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -246,5 +270,5 @@ def extracted_text(html: Column) -> Column:
 def page_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``; the text is empty if a page has none.
 
-    Repeated rows are kept, other columns ignored."""
+    Repeated rows are kept, other columns ignored.  An empty table gives an empty result."""
     return pages.select("page_id", "url", extracted_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -2,12 +2,13 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.main_text import content_side, main_text, page_texts
+from crashlens.llm.main_text import content_side, main_text, page_texts, read_blocks
 from crashlens.llm.nearest_vectors import nearest_vectors
 
 LONG = "This paragraph goes on for quite a while, with many plain words and a few commas, as articles do."
@@ -60,3 +61,30 @@ def test_nearest_vectors_match_brute_force(spark):
         order = [int(i) for i in np.lexsort((np.arange(300), -products[query].round(12))) if i != query][:5]
         assert [row["vec_id"] for row in sorted(found, key=lambda row: row["rank"]) if row["query_id"] == query] == order
     assert {row["query_id"] for row in found} == set(range(0, 300, 20))
+
+
+def test_short_article_without_an_article_element():
+    assert main_text("<div><h1>Title</h1><p>Rain today.</p></div>") == "Title\nRain today."
+    assert main_text('<nav><a href="/">Home</a></nav><div><p>Rain today.</p></div><footer>Imprint</footer>') == "Rain today."
+
+
+def test_the_cut_improves_on_scores_alone():
+    long = "word " * 30
+    page = f"<div><p>{long}</p><p>Yes.</p><p>{long}</p></div><ul class='menu'><li>{long}</li></ul>"
+    blocks = read_blocks(page)
+    assert [block.evidence > 0 for block in blocks] == [True, False, True, False]
+    assert main_text(page).split("\n") == [long.strip(), "Yes.", long.strip()]
+
+
+@pytest.mark.parametrize("part", ['<div class="sidebar">', "<a ", '<a "', "<form>", "<p>word", "<!--", "<script></script>", "</div><div>", "&lt;"])
+def test_long_pages_take_time_in_proportion(part):
+    def seconds(n):
+        page, start = part * (n // len(part)), time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    assert seconds(800_000) < 16 * max(seconds(100_000), 0.05)
+
+
+def test_no_pages(spark):
+    assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
