@@ -1,4 +1,4 @@
-"""The ten crash analyses, computed the way the original batch job codes them.
+"""The ten crash analyses, counting rows as the reports always have.
 
 Each function takes the extracts it reads as DataFrames and returns its
 result table as a lazy DataFrame; nothing runs until the caller writes or
