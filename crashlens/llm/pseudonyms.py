@@ -35,6 +35,10 @@ _CARD_GROUPINGS = [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in (16, 15, 19, 18, 17, 14
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: A plus sign and a country's calling code, which is the same in every way to write a number.
 _COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Long runs of numbers are searched for cards in blocks of this many characters.
+_BLOCK = 512
+#: More than a card of 19 spaced digits and another that overlaps it take.
+_REACH = 80
 _ROUNDS = 8
 #: Dates are permuted within spans of this many days from 1950 on: 75 x 487, a hundred years.
 _SPAN = (75, 487)
@@ -109,37 +113,56 @@ def _card(found: Column, key: str) -> Column:
     return let(let(body, checked), lambda number: _in_format(found, number))
 
 
+def _valid_cards(text: Column, layouts: list[str]) -> Column:
+    """(place, rank, card) of each run of whole numbers in one of the layouts whose check digit is right."""
+
+    def at(i: Column) -> Column:
+        here = F.substring(text, i, F.lit(40))
+        return F.array(*[F.struct(i.alias("i"), F.lit(rank).alias("rank"), F.regexp_extract(here, rf"^{layout}(?!\d)", 0).alias("card")) for rank, layout in enumerate(layouts)])
+
+    starts = F.filter(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(1)).rlike("\\d") & ((i == 1) | ~F.substring(text, i - 1, F.lit(1)).rlike("\\d")))
+    return F.filter(F.flatten(F.transform(starts, at)), lambda x: (x["card"] != "") & _luhn(_digits(x["card"])))
+
+
 def _cards(found: Column, key: str) -> Column:
     """``found`` with another number for each card number in it.
 
     A card may stand beside other numbers, such as its expiry date.  Numbers
-    with a wrong check digit are no card numbers and stay."""
+    with a wrong check digit are no card numbers and stay.  The string is read
+    in blocks, each with what stands around it, so that time grows with its length."""
 
-    def valid(layouts: list[str]) -> Column:
-        """(place, rank, card) of each run of whole numbers in one of the layouts whose check digit is right."""
+    def with_others(text: Column, usual: Column) -> Column:
+        apart = lambda x: ~F.exists(usual, lambda y: (y["i"] < x["i"] + F.length(x["card"])) & (x["i"] < y["i"] + F.length(y["card"])))
+        return F.concat(usual, F.filter(_valid_cards(text, _CARD_GROUPINGS), apart))
 
-        def at(i: Column) -> Column:
-            here = F.substring(found, i, F.lit(40))
-            return F.array(*[F.struct(i.alias("i"), F.lit(rank).alias("rank"), F.regexp_extract(here, rf"^{layout}(?!\d)", 0).alias("card")) for rank, layout in enumerate(layouts)])
+    def replaced(state: Column, around: Column) -> Column:
+        """The state after one more block: from left to right, without the cards that overlap one before."""
+        before, size = F.length(around["before"]), F.length(around["block"])
+        text = F.concat(around["before"], around["block"], around["after"])
+        cards = let(text, lambda text: let(_valid_cards(text, _CARD_LAYOUTS), lambda usual: with_others(text, usual)))
+        begun_here = F.filter(cards, lambda x: (x["i"] > before) & (x["i"] <= before + size))
 
-        starts = F.filter(F.sequence(F.lit(1), F.length(found)), lambda i: F.substring(found, i, F.lit(1)).rlike("\\d") & ((i == 1) | ~F.substring(found, i - 1, F.lit(1)).rlike("\\d")))
-        return F.filter(F.flatten(F.transform(starts, at)), lambda x: (x["card"] != "") & _luhn(_digits(x["card"])))
+        def step(state: Column, x: Column) -> Column:
+            place = x["i"] - before
+            done = F.concat(state["done"], F.substring(around["block"], state["next"], place - state["next"]), _card(x["card"], key))
+            return F.when(place >= state["next"], F.struct(done.alias("done"), (place + F.length(x["card"])).alias("next"))).otherwise(state)
 
-    def replaced(cards: Column) -> Column:
-        """From left to right, without the cards that overlap one before."""
-        start = F.struct(F.lit("").alias("done"), F.lit(1).alias("next"))
+        def finish(last: Column) -> Column:
+            done = F.concat(state["done"], last["done"], F.substring(around["block"], last["next"], size))
+            return F.struct(done.alias("done"), F.greatest(last["next"] - size, F.lit(1)).alias("next"))
 
-        def step(state: Column, x: Column) -> Column:
-            done = F.concat(state["done"], F.substring(found, state["next"], x["i"] - state["next"]), _card(x["card"], key))
-            return F.when(x["i"] >= state["next"], F.struct(done.alias("done"), (x["i"] + F.length(x["card"])).alias("next"))).otherwise(state)
+        return F.aggregate(F.array_sort(begun_here), F.struct(F.lit("").alias("done"), state["next"].alias("next")), step, finish)
 
-        return F.aggregate(F.array_sort(cards), start, step, lambda state: F.concat(state["done"], F.substring(found, state["next"], F.length(found))))
+    def in_blocks(blocks: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            before, after = (F.coalesce(cut(F.get(blocks, j), F.lit(_REACH)), F.lit("")) for cut, j in ((F.right, i - 1), (F.left, i + 1)))
+            around = F.struct(before.alias("before"), F.get(blocks, i).alias("block"), after.alias("after"))
+            return let(around, lambda around: replaced(state, around))
 
-    def with_others(usual: Column) -> Column:
-        apart = lambda x: ~F.exists(usual, lambda y: (y["i"] < x["i"] + F.length(x["card"])) & (x["i"] < y["i"] + F.length(y["card"])))
-        return F.concat(usual, F.filter(valid(_CARD_GROUPINGS), apart))
+        start = F.struct(F.lit("").alias("done"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(blocks) - 1), start, step, lambda state: state["done"])
 
-    return let(let(valid(_CARD_LAYOUTS), with_others), replaced)
+    return let(F.regexp_extract_all(found, F.lit(f".{{1,{_BLOCK}}}"), F.lit(0)), in_blocks)
 
 
 def _address(found: Column, key: str) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -185,6 +186,18 @@ def test_very_long_addresses(spark):
     assert [found[i] for i in (2, 5)] == [texts[i] for i in (2, 5)]
 
 
+def test_very_long_runs_of_numbers(spark):
+    card, grouped = "4862137301214945", "4862 1373 0121 4945"  # made up for this test
+    texts = [card, "12 " * 80_000, "1" * 250_000, "1-" * 120_000, f"{card} " * 15_000, *[f"{'7 ' * n}{grouped} {'7 ' * 300}" for n in range(225, 260)]]
+    documents = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA).repartition(8)
+    started = time.monotonic()
+    found = {row["doc_id"]: row["text"] for row in pseudonymised_texts(documents, "test key").collect()}
+    assert time.monotonic() - started < 60
+    assert all(len(found[i]) == len(text) for i, text in enumerate(texts))
+    assert found[4] == f"{found[0]} " * 15_000
+    assert not any(grouped in found[i] for i in range(5, len(texts)))
+
+
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(2000).select(F.col("id").alias("doc_id"), F.format_string("+1 (258) 555-%04d", "id").alias("text"))
     assert pseudonymised_texts(numbers, "test key").select("text").distinct().count() == 2000
