@@ -88,19 +88,32 @@ SELECT *, crashes > 1.5 * usual AS surge FROM compared
 def repeat_vehicle_crashes(units: DataFrame, times: DataFrame) -> DataFrame:
     """Each further crash of a vehicle with a valid VIN: the crash before it, the full hours since, and its number.
 
-    Only VINs seen in two crashes or more are joined to times and put in order."""
-    seen = units.where(valid_vin("VIN")).select("VIN", "CRASH_ID").distinct()
-    again = seen.groupBy("VIN").agg(F.count("*").alias("_n")).where("_n > 1").select("VIN")
-    in_order = Window.partitionBy("VIN").orderBy("time", "CRASH_ID")
-    ordered = seen.join(again, "VIN", "left_semi").join(crash_times(times), "CRASH_ID").select(
-        "VIN",
-        "CRASH_ID",
-        F.lag("CRASH_ID").over(in_order).alias("previous_crash_id"),
-        (F.col("time") - F.lag("time").over(in_order)).alias("_since"),
-        F.row_number().over(in_order).cast("long").alias("crash_number"),
+    Crashes are put in order for each VIN and day, so that one VIN on very many rows is spread over
+    tasks.  What a day takes over from the VIN's days before, their count and last crash, comes from a
+    table of one row per VIN and day."""
+    seen = units.where(valid_vin("VIN") & F.col("VIN").isNotNull()).select("VIN", "CRASH_ID").distinct()
+    timed = seen.join(crash_times(times), "CRASH_ID").select("VIN", F.to_date("time").alias("_day"), F.struct("time", "CRASH_ID").alias("_crash"))
+    of_day = Window.partitionBy("VIN", "_day").orderBy("_crash")
+    # The null tests leave nothing to add for the join below, so both its sides share one shuffle.
+    ordered = timed.where(F.col("_day").isNotNull()).select(
+        "VIN", "_day", "_crash",
+        F.row_number().over(of_day).alias("_number"),
+        F.lag("_crash").over(of_day).alias("_previous"),
+        F.lead("_crash").over(of_day).isNull().alias("_ends_day"),
+    )
+    by_day = Window.partitionBy("VIN").orderBy("_day")
+    carried = ordered.where("_ends_day").select(
+        "VIN", "_day",
+        F.sum("_number").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.lag("_crash").over(by_day).alias("_last_earlier"),
+    )
+    previous = F.coalesce("_previous", "_last_earlier")
+    since = F.col("_crash.time") - previous["time"]
+    hours = F.extract(F.lit("DAY"), since) * 24 + F.extract(F.lit("HOUR"), since)
+    number = F.col("_number") + F.coalesce("_earlier", F.lit(0))
+    return ordered.join(carried.where("_earlier > 0"), ["VIN", "_day"], "left").where(previous.isNotNull()).select(
+        "VIN", "_crash.CRASH_ID", previous["CRASH_ID"].alias("previous_crash_id"), hours.cast("long").alias("hours_since"), number.cast("long").alias("crash_number")
     )
-    hours = F.extract(F.lit("DAY"), "_since") * 24 + F.extract(F.lit("HOUR"), "_since")
-    return ordered.where("crash_number > 1").select("VIN", "CRASH_ID", "previous_crash_id", hours.cast("long").alias("hours_since"), "crash_number")
 
 
 REPEAT_VEHICLE_CRASHES_SQL = f"""

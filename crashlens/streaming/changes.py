@@ -1,10 +1,14 @@
 """Keyed results kept current by a stream: a change log and its latest view.
 
 A streaming aggregation in update mode emits, per micro-batch, the new
-value of every key that changed.  Each batch is written to its own folder,
-``<path>/batch_id=<n>``; a replayed batch (after a failure or restart)
-overwrites the same folder, so the log holds every batch exactly once.
-The current result is, per key, the row of the highest batch.
+value of every key that changed.  The log keeps successive batches together
+in spans, ``<path>/span=<n>``.  Each span begins with the latest row of every
+key so far, so a reader needs only the newest one: what it reads depends on
+the number of keys, not on how long the stream has run.
+
+Nothing in the log is ever replaced or deleted, so readers can go on while
+batches arrive.  A batch repeated after a failure adds the same rows with the
+same number again, which changes no result.
 """
 
 from __future__ import annotations
@@ -15,33 +19,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: So many successive batches share a span.
+SPAN = 50
+
 
 def has_no_files(error: AnalysisException) -> bool:
     """Whether a read failed only because nothing has been written there yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def change_writer(path: str) -> Callable[[DataFrame, int], None]:
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the highest batch, by a grouped maximum that is combined before the shuffle."""
+    values = [c for c in log.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def change_writer(path: str, keys: Sequence[str], span: int = SPAN) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch of changed keys."""
+    root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        here = batch_id // span
+        if here and batch_id % span == 0:
+            so_far = _latest(batch.sparkSession.read.parquet(f"{root}/span={here - 1}"), keys)
+            so_far.write.mode("append").parquet(f"{root}/span={here}")
+            # Only now may readers turn to the new span.
+            batch.sparkSession.range(here, here + 1).write.mode("append").parquet(f"{root}/begun")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/span={here}")
 
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Per key, the values written by the latest batch; empty when nothing was written yet.
+def _newest_span(spark: SparkSession, root: str) -> int:
+    try:
+        return spark.read.schema("id long").parquet(f"{root}/begun").agg(F.max("id")).first()[0] or 0
+    except AnalysisException as error:
+        if not has_no_files(error):
+            raise
+        return 0
+
 
-    The reduction is a grouped ``max_by``, combined on the map side, so a
-    key changed in many batches costs one small state per partition.
-    """
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    """Per key, the values written by the latest batch; empty when nothing was written yet."""
+    root = path.rstrip("/")
     try:
-        log = spark.read.parquet(path)
+        log = spark.read.parquet(f"{root}/span={_newest_span(spark, root)}")
     except AnalysisException as error:
         if schema is None or not has_no_files(error):
             raise
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    return _latest(log, keys).drop("batch_id")

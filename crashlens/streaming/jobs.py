@@ -55,8 +55,8 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def _start_changes(df: DataFrame, changes_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(change_writer(changes_path))
+def _start_changes(df: DataFrame, keys: list[str], changes_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(change_writer(changes_path, keys))
     return _trigger(writer, available_now).start()
 
 
@@ -81,7 +81,7 @@ def persons_dedup_stream(persons: DataFrame, output_path: str, checkpoint: str,
 def male_fatality_crashes_stream(persons: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the male death sum of every crash current."""
     sums = persons.where(F.col("PRSN_GNDR_ID") == "MALE").groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").alias("Male_Deaths"))
-    return _start_changes(sums, changes_path, checkpoint, available_now)
+    return _start_changes(sums, ["CRASH_ID"], changes_path, checkpoint, available_now)
 
 
 def male_fatality_crashes_current(spark: SparkSession, changes_path: str, threshold: int = 2) -> DataFrame:
@@ -97,7 +97,7 @@ def casualty_makes_stream(units: DataFrame, changes_path: str, checkpoint: str,
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(casualties).alias("TOT_CASUALTIES_CNT_AGG"))
     )
-    return _start_changes(totals, changes_path, checkpoint, available_now)
+    return _start_changes(totals, ["VEH_MAKE_ID"], changes_path, checkpoint, available_now)
 
 
 def casualty_makes_current(spark: SparkSession, changes_path: str, first: int = 3, last: int = 5) -> DataFrame:
@@ -113,7 +113,7 @@ def non_female_states_stream(persons: DataFrame, changes_path: str, checkpoint:
         .groupBy("DRVR_LIC_STATE_ID")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return _start_changes(counts, changes_path, checkpoint, available_now)
+    return _start_changes(counts, ["DRVR_LIC_STATE_ID"], changes_path, checkpoint, available_now)
 
 
 def non_female_states_current(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -122,7 +122,7 @@ def non_female_states_current(spark: SparkSession, changes_path: str) -> DataFra
 
 def speed_charges_stream(charges: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep all charges and speeding charges per crash current."""
-    return _start_changes(U.crash_charge_summary(charges), changes_path, checkpoint, available_now)
+    return _start_changes(U.crash_charge_summary(charges), ["CRASH_ID"], changes_path, checkpoint, available_now)
 
 
 def speed_charges_current(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -140,7 +140,7 @@ def alcohol_zip_codes_stream(units: DataFrame, persons: DataFrame, changes_path:
     unit_side = units.where(A.alcohol_flag()).select("CRASH_ID", F.lit("unit").alias("side"), F.lit(None).cast("string").alias("DRVR_ZIP"))
     person_side = persons.where(F.col("DRVR_ZIP").isNotNull()).select("CRASH_ID", F.lit("person").alias("side"), "DRVR_ZIP")
     counts = unit_side.unionByName(person_side).groupBy("CRASH_ID", "side", "DRVR_ZIP").agg(F.count(F.lit(1)).alias("rows"))
-    return _start_changes(counts, changes_path, checkpoint, available_now)
+    return _start_changes(counts, ["CRASH_ID", "side", "DRVR_ZIP"], changes_path, checkpoint, available_now)
 
 
 def alcohol_zip_codes_current(spark: SparkSession, changes_path: str, k: int = 5) -> DataFrame:
@@ -198,7 +198,7 @@ def crash_rollup_stream(
         F.bool_or("fled").alias("fled"),
         F.sum("speed").alias("speed"),
     )
-    return _start_changes(summary, changes_path, checkpoint, available_now)
+    return _start_changes(summary, ROLLUP_KEYS, changes_path, checkpoint, available_now)
 
 
 def crash_rollup_current(spark: SparkSession, changes_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from crashlens import schemas as S
 from crashlens.operators.components import connected_components
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
+from crashlens.plans.times import repeat_vehicle_crashes
 from crashlens.sources.tables import conform
 
 HOT = 3000
@@ -83,3 +84,19 @@ def test_hot_vin_joins_every_crash_in_one_group(spark):
     labels = connected_components(spark, edges.unionByName(chain))
     sizes = {r.component: r["count"] for r in labels.groupBy("component").count().collect()}
     assert sizes == {0: HOT, HOT + 1: 3}
+
+
+def test_crashes_of_one_vin_are_numbered_across_its_days(spark):
+    # A made-up VIN in 3,000 crashes, some at the same minute, and one in a single crash.
+    crashes = spark.range(HOT + 1).select(
+        F.col("id").alias("CRASH_ID"),
+        F.when(F.col("id") < HOT, "1FTFW1ET5DFC10312").otherwise("2FTFW1ET5DFC10312").alias("VIN"),
+        (F.lit("2020-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=(F.col("id") * 7919 % HOT - F.col("id") * 7919 % HOT % 3).cast("int") * 30)).alias("CRASH_TIME"),
+        F.lit(None).cast("timestamp_ntz").alias("REPORTED_TIME"),
+    )
+    found = {row.crash_number: row for row in repeat_vehicle_crashes(crashes, crashes).collect()}
+    in_order = sorted((row.CRASH_TIME, row.CRASH_ID) for row in crashes.where(F.col("CRASH_ID") < HOT).collect())
+    assert sorted(found) == list(range(2, HOT + 1))
+    for n, ((before, previous), (time_, crash)) in enumerate(zip(in_order, in_order[1:]), 2):
+        hours = int((time_ - before).total_seconds() // 3600)
+        assert (found[n].CRASH_ID, found[n].previous_crash_id, found[n].hours_since) == (crash, previous, hours)

@@ -13,6 +13,7 @@ from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming import jobs as J
 from crashlens.streaming import refresh
+from crashlens.streaming.changes import change_writer, latest_rows
 from tests.micro import CHARGES, DAMAGES, PERSONS, UNITS, frame, micro_tables
 
 
@@ -161,3 +162,17 @@ def test_totals_grow_by_what_each_part_adds(spark):
         expected = R.analysis_results(CrashTables(so_far))
         for n, result in results.items():
             assert _rows(result) == _rows(expected[n]), (batch_id, n)
+
+
+def test_change_log_reads_only_its_newest_span(spark):
+    path, span, n_keys = _scratch(), 3, 5
+    write, latest, opened = change_writer(path, ["key"], span), {}, []
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7, 7):  # batches 3 and 7 are repeated, as after a failure
+        changed = {key: 100 * batch_id + key for key in range(n_keys) if (key + batch_id) % 4 == 0} | ({None: batch_id} if batch_id == 1 else {})
+        write(spark.createDataFrame(list(changed.items()), "key long, value long"), batch_id)
+        latest |= changed
+        opened.append((latest_rows(spark, path, ["key"]), dict(latest)))
+    for rows, expected in opened:  # read after later batches have arrived
+        assert {row.key: row.value for row in rows.collect()} == expected
+    assert {file.split("/")[-2] for file in opened[-1][0].inputFiles()} == {"span=2"}
+    assert latest_rows(spark, _scratch(), ["key"], "key long, value long").count() == 0
