@@ -72,12 +72,12 @@ def valid_vin(c: str | Column = "VIN") -> Column:
     return F.coalesce(c.rlike(VIN_PATTERN) & ~same_char, F.lit(False))
 
 
-def clean_vin(c: str | Column = "VIN") -> Column:
+def clean_vin(c: str | Column = "VIN", length: int = 17) -> Column:
     """The VIN without outer spaces, in capitals, with the letters I, O and Q, which no VIN holds, read as 1 and 0.
 
-    NULL unless that gives 17 letters and digits, not all the same."""
+    NULL unless that gives ``length`` letters and digits, not all the same."""
     text = F.translate(F.upper(F.trim(col_of(c))), "IOQ", "100")
-    return F.when(text.rlike(r"^[A-Z0-9]{17}\z") & (text != F.repeat(F.substring(text, 1, 1), F.lit(17))), text)
+    return F.when(text.rlike(rf"^[A-Z0-9]{{{length}}}\z") & (text != F.repeat(F.substring(text, 1, 1), F.lit(length))), text)
 
 
 def digit_age(c: str | Column = "PRSN_AGE") -> Column:

@@ -67,6 +67,8 @@ WHERE s.group_size >= 2
 """
 
 VIN_LENGTH = 17
+#: What describes a vehicle beside its VIN.
+ATTRIBUTES = ("make", "model", "year", "colour", "zip")
 
 
 def _clean(c: str) -> F.Column:
@@ -79,6 +81,7 @@ def vehicle_records(units: DataFrame) -> DataFrame:
     """One record per (CRASH_ID, UNIT_NBR) with cleaned vehicle attributes."""
     return units.groupBy("CRASH_ID", "UNIT_NBR").agg(
         F.min(clean_vin("VIN")).alias("vin"),
+        F.min(clean_vin("VIN", VIN_LENGTH - 1)).alias("short_vin"),
         F.min(_clean("VEH_MAKE_ID")).alias("make"),
         F.min(_clean("VEH_MOD_ID")).alias("model"),
         F.min(F.when(F.col("VEH_MOD_YEAR").rlike("^[0-9]{4}$"), F.col("VEH_MOD_YEAR"))).alias("year"),
@@ -89,80 +92,96 @@ def vehicle_records(units: DataFrame) -> DataFrame:
 
 def vin_keys(records: DataFrame) -> DataFrame:
     """Link keys of records with a valid VIN: the VIN itself, and the VIN with one
-    position masked together with make and year, so VINs one typo apart meet.
+    position masked, so VINs one typo apart meet.
 
-    A masked key links anything only when two different VINs produce it, so
-    keys held by one VIN alone (almost all of them) are dropped in one
-    grouped pass before the iterative linking, which then runs over the
-    exact VINs and the few real typo links.
+    The last position is never masked: it counts vehicles, and those of one
+    fleet often differ only there.  A masked key links anything only when two
+    different VINs produce it, so keys held by one VIN alone (almost all of
+    them) are dropped in one grouped pass before the iterative linking, which
+    then runs over the exact VINs and the few real typo links.
     """
     with_vin = records.where(F.col("vin").isNotNull())
     exact = with_vin.select("record", F.concat(F.lit("V:"), F.col("vin")).alias("key"))
-    masked = with_vin.where(F.col("make").isNotNull() & F.col("year").isNotNull()).select(
-        "record",
-        "vin",
-        F.explode(
-            F.array(
-                *[
-                    F.concat_ws(
-                        "|",
-                        F.lit("T"),
-                        F.col("make"),
-                        F.col("year"),
-                        F.overlay(F.col("vin"), F.lit("*"), F.lit(i + 1), F.lit(1)),
-                    )
-                    for i in range(VIN_LENGTH)
-                ]
-            )
-        ).alias("key"),
-    )
+    typos = [F.overlay(F.col("vin"), F.lit("*"), F.lit(i), F.lit(1)) for i in range(1, VIN_LENGTH)]
+    masked = with_vin.select("record", "vin", F.explode(F.array(*typos)).alias("key"))
     shared = masked.groupBy("key").agg(F.min("vin").alias("_lo"), F.max("vin").alias("_hi")).where(F.col("_lo") != F.col("_hi"))
     linking = masked.join(shared.select("key"), "key", "left_semi").select("record", "key")
     return exact.unionByName(linking)
 
 
-def attribute_key() -> F.Column:
-    """Make, model, year, colour and owner ZIP together, when all are known."""
-    parts = [F.col(c) for c in ("make", "model", "year", "colour", "zip")]
-    known = parts[0].isNotNull()
-    for p in parts[1:]:
-        known = known & p.isNotNull()
-    return F.when(known, F.concat_ws("|", *parts))
+def attribute_weights(records: DataFrame) -> dict[str, float]:
+    """How much agreement in each attribute speaks for one vehicle, in bits.
+
+    Learnt from the records with a VIN: how often two of the same VIN agree, against how often any two do."""
+    pairs = lambda n: n.cast("double") * (n - 1)
+    share = lambda agreeing, n: (F.sum(agreeing) + 1) / (F.sum(n) + 1)
+    values = records.where(F.col("vin").isNotNull()).unpivot("vin", list(ATTRIBUTES), "attribute", "value").where(F.col("value").isNotNull())
+
+    def agreement(*group: str) -> DataFrame:
+        counts = values.groupBy("attribute", *group, "value").agg(F.count(F.lit(1)).alias("n"))
+        groups = counts.groupBy("attribute", *group).agg(F.sum(pairs(F.col("n"))).alias("agreeing"), F.sum("n").alias("n"))
+        return groups.groupBy("attribute").agg(share(F.col("agreeing"), pairs(F.col("n"))).alias("_".join(["share", *group])))
+
+    weights = agreement("vin").join(agreement(), "attribute").select("attribute", F.log2(F.col("share_vin") / F.col("share")).alias("weight"))
+    return {row.attribute: row.weight for row in weights.collect()}
+
+
+def attribute_keys(weights: dict[str, float]) -> list[F.Column]:
+    """All attributes together, then all but one, the least telling left out first; NULL where one isn't known."""
+    left_out = [None, *sorted(ATTRIBUTES, key=lambda a: (weights.get(a, 0.0), a))]
+    keys = []
+    for absent in left_out:
+        parts = [F.col(a) for a in ATTRIBUTES if a != absent]
+        # Unlike concat_ws, concat gives NULL if any part is.
+        keys.append(F.concat(F.lit(f"{absent or 'all'}:"), *[x for part in parts for x in (part, F.lit("|"))]))
+    return keys
 
 
 def vehicle_entity_resolution(spark: SparkSession, units: DataFrame) -> DataFrame:
     """Assign every vehicle record (CRASH_ID, UNIT_NBR) to a resolved vehicle.
 
     Records with a VIN, cleaned of case, outer spaces and letters typed for digits, are linked by equal VINs and by VINs one
-    character apart with the same make and model year.  A record without a
-    usable VIN joins the VIN-identified vehicle that is the only one seen
-    with its full make, model, year, colour and owner ZIP; when none or
-    several are, records sharing those attributes form a vehicle of their
-    own.  Anything else stays a vehicle by itself.  vehicle_id names the
-    vehicle's smallest record as ``CRASH_ID-UNIT_NBR``.
+    character apart, other than the last.  A record without a usable VIN joins a VIN-identified vehicle if that is the only
+    one with its VIN of 16 characters, one end of which is missing; or else with its make, model, year, colour and owner ZIP;
+    or else with all of these but one, tried in the order of the weights learnt for them.  Of the others, records
+    that share all five attributes form a vehicle of their own.  Anything else stays a vehicle by itself.  vehicle_id names
+    the vehicle's smallest record with a VIN, or else its smallest record, as ``CRASH_ID-UNIT_NBR``.
     """
-    records = vehicle_records(units).withColumn("attrs", attribute_key())
+    records = vehicle_records(units)
     by_vin = connected_components(spark, vin_keys(records))
     vin_records = records.join(by_vin, "record")
-    attr_vehicles = (
-        vin_records.where(F.col("attrs").isNotNull())
-        .groupBy("attrs")
-        .agg(F.count_distinct("component").alias("_vehicles"), F.min("component").alias("_vehicle"))
-        .where(F.col("_vehicles") == 1)
-        .select("attrs", "_vehicle")
+    attributes = attribute_keys(attribute_weights(records))
+    ends = [F.concat(F.lit("vin:"), F.substring("vin", start, VIN_LENGTH - 1)) for start in (1, 2)]
+    vehicles = (
+        vin_records.select("component", F.explode(F.array(*ends, *attributes)).alias("key"))
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.min("component").alias("_vehicle"), F.max("component").alias("_other"))
+        .where(F.col("_vehicle") == F.col("_other"))
     )
     no_vin = records.where(F.col("vin").isNull())
-    attr_groups = no_vin.where(F.col("attrs").isNotNull()).groupBy("attrs").agg(F.min("record").alias("_group"))
+    found = (
+        no_vin.select("record", F.posexplode(F.array(F.concat(F.lit("vin:"), F.col("short_vin")), *attributes)).alias("rank", "key"))
+        .join(vehicles, "key")
+        .groupBy("record")
+        .agg(F.min(F.struct("rank", "_vehicle")).alias("_found"))
+    )
+    matched = no_vin.select("record", attributes[0].alias("attrs")).join(found, "record", "left")
+    others = matched.where(F.col("_found").isNull())
+    attr_groups = others.where(F.col("attrs").isNotNull()).groupBy("attrs").agg(F.min("record").alias("_group"))
     resolved_no_vin = (
-        no_vin.join(attr_vehicles, "attrs", "left")
-        .join(attr_groups, "attrs", "left")
+        matched.where(F.col("_found").isNotNull())
         .select(
             "record",
-            F.coalesce("_vehicle", "_group", "record").alias("component"),
-            F.when(F.col("_vehicle").isNotNull(), F.lit("attributes_to_vin"))
-            .when(F.col("_group").isNotNull(), F.lit("attributes"))
-            .otherwise(F.lit("unmatched"))
-            .alias("basis"),
+            F.col("_found._vehicle").alias("component"),
+            F.when(F.col("_found.rank") == 0, F.lit("short_vin")).otherwise(F.lit("attributes_to_vin")).alias("basis"),
+        )
+        .unionByName(
+            others.join(attr_groups, "attrs", "left").select(
+                "record",
+                F.coalesce("_group", "record").alias("component"),
+                F.when(F.col("_group").isNotNull(), F.lit("attributes")).otherwise(F.lit("unmatched")).alias("basis"),
+            )
         )
     )
     resolved_vin = vin_records.select("record", "component", F.lit("vin").alias("basis"))

@@ -1,6 +1,7 @@
 """Vehicle linking against brute-force versions that compare every pair of records."""
 
 import itertools
+import math
 import re
 
 from crashlens import schemas as S
@@ -50,7 +51,8 @@ def _unit(crash, unit, vin, make="FORD", model="F150", year="2015", colour="BLK"
 
 # Made-up vehicles: VIN_A crashes twice and once more with a one-character typo;
 # VIN_B shares every attribute with VIN_A; VIN_C is alone with its attributes;
-# the last VIN is one character from VIN_A but of another model year.
+# crash 10's VIN differs from VIN_A only in the last character.  The records after
+# it lack a VIN or an end of it, and an attribute or two.
 VIN_A = "1FTFW1ET5DFC10312"
 VIN_A_TYPO = "1FTFW1ET5DFC10512"
 VIN_B = "1FTFW1ET5DFC99999"
@@ -66,6 +68,10 @@ UNITS = [
     _unit(8, 1, "VIN NOT AVAILABLE"),
     _unit(9, 1, None, make="NA", model=None),
     _unit(10, 1, "1FTFW1ET5DFC10310", year="2016"),
+    _unit(11, 1, "t1burhe0jc034461", make="TOYOTA", colour=None),
+    _unit(12, 1, None, make="TOYOTA", model="COROLLA", year="2018", colour="GRY", zip_code="75217"),
+    _unit(13, 1, None, make="TOYOTA", model="COROLLA", year="2018", colour=None, zip_code="75999"),
+    _unit(14, 1, VIN_A, colour="GRY"),
 ]
 
 
@@ -76,39 +82,51 @@ def clean(v):
 
 
 def brute_force(units):
-    recs = {}
+    recs, short = {}, {}
     for r in units:
         d = dict(zip(S.UNITS_COLUMNS, r))
         year = d["VEH_MOD_YEAR"] if d["VEH_MOD_YEAR"] and re.fullmatch(r"[0-9]{4}", d["VEH_MOD_YEAR"]) else None
         zip_code = d["OWNR_ZIP"] if d["OWNR_ZIP"] and re.fullmatch(r"[0-9]{5}", d["OWNR_ZIP"]) else None
         attrs = (clean(d["VEH_MAKE_ID"]), clean(d["VEH_MOD_ID"]), year, clean(d["VEH_COLOR_ID"]), zip_code)
         recs[(d["CRASH_ID"], d["UNIT_NBR"])] = (d["VIN"] if valid(d["VIN"]) else None, attrs)
+        short[(d["CRASH_ID"], d["UNIT_NBR"])] = (d["VIN"] or "").upper()
 
     def vin_linked(a, b):
-        va, aa = recs[a]
-        vb, ab = recs[b]
+        va, vb = recs[a][0], recs[b][0]
         if va is None or vb is None:
             return False
-        if va == vb:
-            return True
-        close = sum(x != y for x, y in zip(va, vb)) == 1
-        return close and aa[0] is not None and aa[2] is not None and aa[0] == ab[0] and aa[2] == ab[2]
+        return va == vb or (va[-1] == vb[-1] and sum(x != y for x, y in zip(va, vb)) == 1)
 
     with_vin = [k for k, v in recs.items() if v[0] is not None]
     vin_comp = components(with_vin, vin_linked)
+
+    def weight(i):
+        """Bits by which agreement in attribute i speaks for one vehicle; equal ones by name."""
+        pairs = [(a, b) for a, b in itertools.permutations(with_vin, 2) if recs[a][1][i] and recs[b][1][i]]
+        share = lambda some: (sum(recs[a][1][i] == recs[b][1][i] for a, b in some) + 1) / (len(some) + 1)
+        return math.log2(share([(a, b) for a, b in pairs if recs[a][0] == recs[b][0]]) / share(pairs)), W.ATTRIBUTES[i]
+
     out = {}
     for k, (vin, attrs) in recs.items():
         if vin is not None:
             out[k] = (vin_comp[k], "vin")
             continue
-        full = all(a is not None for a in attrs)
-        owners = {vin_comp[o] for o in with_vin if full and recs[o][1] == attrs}
-        if full and len(owners) == 1:
-            out[k] = (owners.pop(), "attributes_to_vin")
-        elif full:
-            out[k] = (min(o for o, (v, a) in recs.items() if v is None and a == attrs), "attributes")
+        ways = [(lambda o: short[k] in (recs[o][0][1:], recs[o][0][:-1]), "short_vin")]
+        for absent in [None, *sorted(range(5), key=weight)]:
+            used = [i for i in range(5) if i != absent]
+            if all(attrs[i] for i in used):
+                ways.append((lambda o, used=used: all(recs[o][1][i] == attrs[i] for i in used), "attributes_to_vin"))
+        for fits, basis in ways:
+            owners = {vin_comp[o] for o in with_vin if fits(o)}
+            if len(owners) == 1:
+                out[k] = (owners.pop(), basis)
+                break
         else:
-            out[k] = (k, "unmatched")
+            out[k] = None
+    left = [k for k in recs if out[k] is None]
+    for k in left:
+        same = [o for o in left if recs[o][1] == recs[k][1]]
+        out[k] = (min(same), "attributes") if all(recs[k][1]) else (k, "unmatched")
     return out
 
 
@@ -121,3 +139,6 @@ def test_entity_resolution_matches_brute_force(spark):
     assert got[(4, 1)][0] != "1-1"
     assert got[(6, 1)] == ("5-1", "attributes_to_vin")
     assert got[(10, 1)][0] == "10-1"
+    assert got[(11, 1)] == ("5-1", "short_vin")
+    assert got[(12, 1)] == ("5-1", "attributes_to_vin")
+    assert got[(13, 1)] == ("13-1", "unmatched")
