@@ -53,10 +53,10 @@ def test_vin_typos_name_one_vehicle(spark):
 
 
 def test_resolution_quality(spark):
-    # Made-up units: the first two share a VIN, the third has another, the last two have none.
+    # Made-up units: the first two share a VIN, the third has another, the last two have none, and the last lacks two attributes, too many to match it.
     vins = {1: "1FTFW1ET5DFC10312", 2: "1ftfw1et5dfc10312", 3: "2T1BURHE0JC034461", 4: None, 5: None}
     units = spark.createDataFrame(
-        [(crash, 1, vin, "FORD", "F150", "2015" if crash != 3 else "2018", "BLK", "75001" if crash != 5 else None) for crash, vin in vins.items()],
+        [(crash, 1, vin, "FORD", "F150", "2015" if crash != 3 else "2018", *(("BLK", "75001") if crash != 5 else (None, None))) for crash, vin in vins.items()],
         "CRASH_ID long, UNIT_NBR int, VIN string, VEH_MAKE_ID string, VEH_MOD_ID string, VEH_MOD_YEAR string, VEH_COLOR_ID string, OWNR_ZIP string",
     )
     pairs = [(1, 2, True), (2, 1, None), (1, 3, False), (2, 3, True), (1, 4, True), (4, 5, True), (3, 4, True), (4, 3, False), (1, 1, True), (1, 9, True)]
