@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import join_large
 from crashlens.session import cut_lineage
 
 
@@ -20,13 +21,13 @@ def _link_larger(links: DataFrame) -> DataFrame:
     """Each record's larger neighbours, linked to the smallest among it and its neighbours."""
     both = links.union(links.select("b", "a"))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return join_large(both.where("b > a"), smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
     """Each record and its smaller neighbours, linked to the smallest of them."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-    others = links.join(smallest, "a").where("b > m").select("b", "m")
+    others = join_large(links, smallest, "a").where("b > m").select("b", "m")
     return others.union(smallest).toDF("a", "b").distinct()
 
 
@@ -43,7 +44,7 @@ def linked_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before, stars = state, cut_lineage(spark, _link_smaller(_link_larger(stars)))
-    roots = stars.select("b", "b").toDF("a", "b").union(alone.join(stars, "a", "left_anti"))
+    roots = stars.select("b", "b").toDF("a", "b").union(join_large(alone, stars, "a", "left_anti"))
     return stars.union(roots.distinct()).toDF("record", "component").distinct()
 
 
@@ -52,4 +53,4 @@ def connected_components(spark: SparkSession, edges: DataFrame, record: str = "r
     record of its component.  ``edges`` holds one row per (record, key) link."""
     known = edges.select(record, key).where(F.col(key).isNotNull())
     first = known.groupBy(key).agg(F.min(record).alias("_first"))
-    return linked_components(spark, known.join(first, key).select(record, "_first")).withColumnRenamed("record", record)
+    return linked_components(spark, join_large(known, first, key).select(record, "_first")).withColumnRenamed("record", record)

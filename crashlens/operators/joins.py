@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 from crashlens.operators.ranking import top_k
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` by sorting both, for tables that both grow with the data.
+
+    Spark guesses sizes from compressed files, which can be a hundredth of what
+    the rows take in memory.  By such a guess it would collect a large table on
+    the driver to broadcast it."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _as_list(x: str | Sequence[str] | None) -> list[str]:
     if x is None:
         return []

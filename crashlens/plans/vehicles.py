@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from crashlens import schemas as S
 from crashlens.functions.columns import clean_vin, valid_vin
 from crashlens.operators.components import connected_components
+from crashlens.operators.joins import join_large
 from crashlens.session import cut_lineage
 
 
@@ -23,18 +24,17 @@ def shared_vehicle_crash_groups(spark: SparkSession, units: DataFrame) -> DataFr
     """
     links = units.where(valid_vin("VIN")).select(F.col("CRASH_ID").alias("record"), F.col("VIN").alias("key")).distinct()
     shared = links.groupBy("key").agg(F.min("record").alias("_lo"), F.max("record").alias("_hi")).where(F.col("_lo") != F.col("_hi"))
-    groups = connected_components(spark, links.join(shared.select("key"), "key", "left_semi"))
+    groups = connected_components(spark, join_large(links, shared.select("key"), "key", "left_semi"))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     vins = (
-        links.join(groups, "record")
+        join_large(links, groups, "record")
         .select("component", "key")
         .distinct()
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("vins"))
     )
     return (
-        groups.join(sizes.where(F.col("group_size") >= 2), "component")
-        .join(vins, "component")
+        join_large(join_large(groups, sizes.where(F.col("group_size") >= 2), "component"), vins, "component")
         .select(
             F.col("record").alias("CRASH_ID"),
             F.col("component").alias("group_id"),
@@ -149,7 +149,7 @@ def vehicle_entity_resolution(spark: SparkSession, units: DataFrame) -> DataFram
     """
     records = vehicle_records(units)
     by_vin = connected_components(spark, vin_keys(records))
-    vin_records = records.join(by_vin, "record")
+    vin_records = join_large(records, by_vin, "record")
     attributes = attribute_keys(attribute_weights(records))
     ends = [F.concat(F.lit("vin:"), F.substring("vin", start, VIN_LENGTH - 1)) for start in (1, 2)]
     vehicles = (
@@ -160,15 +160,12 @@ def vehicle_entity_resolution(spark: SparkSession, units: DataFrame) -> DataFram
         .where(F.col("_vehicle") == F.col("_other"))
     )
     no_vin = records.where(F.col("vin").isNull())
-    found = (
-        no_vin.select("record", F.posexplode(F.array(F.concat(F.lit("vin:"), F.col("short_vin")), *attributes)).alias("rank", "key"))
-        .join(vehicles, "key")
-        .groupBy("record")
-        .agg(F.min(F.struct("rank", "_vehicle")).alias("_found"))
-    )
-    matched = no_vin.select("record", attributes[0].alias("attrs")).join(found, "record", "left")
+    wanted = no_vin.select("record", F.posexplode(F.array(F.concat(F.lit("vin:"), F.col("short_vin")), *attributes)).alias("rank", "key"))
+    found = join_large(wanted.where(F.col("key").isNotNull()), vehicles, "key").groupBy("record").agg(F.min(F.struct("rank", "_vehicle")).alias("_found"))
+    matched = join_large(no_vin.select("record", attributes[0].alias("attrs")), found, "record", "left")
     others = matched.where(F.col("_found").isNull())
-    attr_groups = others.where(F.col("attrs").isNotNull()).groupBy("attrs").agg(F.min("record").alias("_group"))
+    described = others.where(F.col("attrs").isNotNull())
+    attr_groups = described.groupBy("attrs").agg(F.min("record").alias("_group"))
     resolved_no_vin = (
         matched.where(F.col("_found").isNotNull())
         .select(
@@ -177,17 +174,14 @@ def vehicle_entity_resolution(spark: SparkSession, units: DataFrame) -> DataFram
             F.when(F.col("_found.rank") == 0, F.lit("short_vin")).otherwise(F.lit("attributes_to_vin")).alias("basis"),
         )
         .unionByName(
-            others.join(attr_groups, "attrs", "left").select(
-                "record",
-                F.coalesce("_group", "record").alias("component"),
-                F.when(F.col("_group").isNotNull(), F.lit("attributes")).otherwise(F.lit("unmatched")).alias("basis"),
-            )
+            join_large(described, attr_groups, "attrs").select("record", F.col("_group").alias("component"), F.lit("attributes").alias("basis"))
         )
+        .unionByName(others.where(F.col("attrs").isNull()).select("record", F.col("record").alias("component"), F.lit("unmatched").alias("basis")))
     )
     resolved_vin = vin_records.select("record", "component", F.lit("vin").alias("basis"))
     resolved = resolved_vin.unionByName(resolved_no_vin)
     crashes = resolved.groupBy("component").agg(F.count_distinct("record.CRASH_ID").alias("vehicle_crashes"))
-    return resolved.join(crashes, "component").select(
+    return join_large(resolved, crashes, "component").select(
         F.col("record.CRASH_ID").alias("CRASH_ID"),
         F.col("record.UNIT_NBR").alias("UNIT_NBR"),
         F.concat_ws("-", F.col("component.CRASH_ID").cast("string"), F.col("component.UNIT_NBR").cast("string")).alias("vehicle_id"),
@@ -245,7 +239,7 @@ def vehicle_resolution_quality(spark: SparkSession, units: DataFrame, reviews: D
     )
     a, b = (resolved.toDF(x, f"vehicle_{x}", f"vin_{x}") for x in "ab")
     found = F.col("vehicle_a") == F.col("vehicle_b")
-    counts = judged.join(a, "a").join(b, "b").groupBy((F.col("vin_a") + F.col("vin_b")).alias("clean_vins")).agg(
+    counts = join_large(join_large(judged, a, "a"), b, "b").groupBy((F.col("vin_a") + F.col("vin_b")).alias("clean_vins")).agg(
         F.count("*").alias("pairs"), F.count_if("same").alias("same_pairs"), F.count_if(found).alias("found"), F.count_if(found & F.col("same")).alias("found_same")
     )
     return counts.withColumn("precision", F.try_divide("found_same", "found")).withColumn("recall", F.try_divide("found_same", "same_pairs"))

@@ -7,6 +7,7 @@ import re
 from crashlens import schemas as S
 from crashlens.operators.components import connected_components
 from crashlens.plans import vehicles as W
+from tests.micro import micro_tables
 
 VIN_RE = re.compile(r"^[A-HJ-NPR-Z0-9]{17}$")
 PLACEHOLDERS = set(S.PLACEHOLDER_LABELS)
@@ -142,3 +143,9 @@ def test_entity_resolution_matches_brute_force(spark):
     assert got[(11, 1)] == ("5-1", "short_vin")
     assert got[(12, 1)] == ("5-1", "attributes_to_vin")
     assert got[(13, 1)] == ("13-1", "unmatched")
+
+
+def test_tables_that_grow_are_not_broadcast(spark):
+    units = micro_tables(spark).units
+    for linked in (W.vehicle_entity_resolution, W.shared_vehicle_crash_groups):
+        assert "Broadcast" not in linked(spark, units)._jdf.queryExecution().executedPlan().toString()
