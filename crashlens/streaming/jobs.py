@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from crashlens import schemas as S
 from crashlens.functions.columns import not_in
@@ -26,7 +27,7 @@ from crashlens.operators.ranking import rank_slice, top_k
 from crashlens.plans import analyses as A
 from crashlens.plans import rollups as U
 from crashlens.sources.tables import CSV_READ_OPTIONS, conform
-from crashlens.streaming.changes import change_writer, latest_rows
+from crashlens.streaming.changes import change_writer, has_no_files, latest_rows
 
 
 def table_stream(
@@ -70,12 +71,24 @@ def two_wheelers_stream(units: DataFrame, output_path: str, checkpoint: str, ava
 def persons_dedup_stream(persons: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct whole person row once, however far apart its copies arrive.
 
-    Every row seen stays in the state store (no watermark), so copies are
-    recognised at any distance; use a RocksDB state store for large state.
+    Arriving rows are compared with all rows stored so far, which are on disk
+    and not in memory.  So a batch repeated after a failure adds only what it
+    had not stored yet.
     """
-    rows = persons.select(*S.PERSONS_COLUMNS).dropDuplicates()
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start(output_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_stored", F.lit(False))
+        try:
+            stored = batch.sparkSession.read.parquet(output_path).select(*batch.columns)
+            rows = rows.union(stored.withColumn("_stored", F.lit(True)))
+        except AnalysisException as error:
+            if not has_no_files(error):
+                raise
+        new = rows.groupBy(*batch.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored")
+        new.drop("_stored").write.mode("append").parquet(output_path)
+
+    writer = persons.select(*S.PERSONS_COLUMNS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return _trigger(writer, available_now).start()
 
 
 def male_fatality_crashes_stream(persons: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

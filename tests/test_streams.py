@@ -176,3 +176,11 @@ def test_change_log_reads_only_its_newest_span(spark):
         assert {row.key: row.value for row in rows.collect()} == expected
     assert {file.split("/")[-2] for file in opened[-1][0].inputFiles()} == {"span=2"}
     assert latest_rows(spark, _scratch(), ["key"], "key long, value long").count() == 0
+
+
+def test_dedup_when_a_batch_was_partly_stored(spark, micro):
+    persons, root, out = micro[S.PERSONS].select(*S.PERSONS_COLUMNS), _scratch(), _scratch()
+    persons.where("CRASH_ID = 1").distinct().write.mode("append").parquet(out)
+    _land(persons, root, 0)
+    J.persons_dedup_stream(J.table_stream(spark, f"{root}/part_*", S.PERSONS), out, _scratch()).awaitTermination()
+    assert _rows(spark.read.parquet(out)) == _rows(persons.distinct())
