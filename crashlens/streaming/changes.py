@@ -1,10 +1,12 @@
-"""Keyed results kept current by a stream: a change log and its latest view.
+"""Keyed results kept current by a stream: a change log and its view of today.
 
-A streaming aggregation in update mode emits, per micro-batch, the new
-value of every key that changed.  The log keeps successive batches together
-in spans, ``<path>/span=<n>``.  Each span begins with the latest row of every
-key so far, so a reader needs only the newest one: what it reads depends on
-the number of keys, not on how long the stream has run.
+Each micro-batch stores a row for every key it concerns: the key's new values,
+which replace earlier ones (``latest``), or what the batch adds to them
+(``added_up``).  The log keeps successive batches together in spans,
+``<path>/span=<n>``.  Each span begins with one row for every key so far, so a
+reader needs only the newest one: what it reads depends on the number of keys,
+not on how long the stream has run.  With values that add up, a stream needs no
+state in memory, and a batch costs no more than its own rows.
 
 Nothing in the log is ever replaced or deleted, so readers can go on while
 batches arrive.  A batch repeated after a failure adds the same rows with the
@@ -21,6 +23,8 @@ from pyspark.sql.utils import AnalysisException
 
 #: So many successive batches share a span.
 SPAN = 50
+#: Makes one row for each key from a log's rows.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def has_no_files(error: AnalysisException) -> bool:
@@ -28,21 +32,31 @@ def has_no_files(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the highest batch, by a grouped maximum that is combined before the shuffle."""
     values = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
-def change_writer(path: str, keys: Sequence[str], span: int = SPAN) -> Callable[[DataFrame, int], None]:
+def added_up(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sums of its numbers, and whether any of its flags is set.
+
+    Rows of one key and batch are copies, left by a batch that was repeated."""
+    once = log.repartition(*keys).dropDuplicates([*keys, "batch_id"])
+    flags = {name for name, kind in log.dtypes if kind == "boolean"}
+    sums = [(F.bool_or if c in flags else F.sum)(c).alias(c) for c in log.columns if c not in (*keys, "batch_id")]
+    return once.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+
+
+def change_writer(path: str, keys: Sequence[str], span: int = SPAN, combined: Combine = latest) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch of changed keys."""
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         here = batch_id // span
         if here and batch_id % span == 0:
-            so_far = _latest(batch.sparkSession.read.parquet(f"{root}/span={here - 1}"), keys)
+            so_far = combined(batch.sparkSession.read.parquet(f"{root}/span={here - 1}"), keys)
             so_far.write.mode("append").parquet(f"{root}/span={here}")
             # Only now may readers turn to the new span.
             batch.sparkSession.range(here, here + 1).write.mode("append").parquet(f"{root}/begun")
@@ -60,8 +74,8 @@ def _newest_span(spark: SparkSession, root: str) -> int:
         return 0
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Per key, the values written by the latest batch; empty when nothing was written yet."""
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, combined: Combine = latest) -> DataFrame:
+    """Per key, the values after the latest batch; empty when nothing was written yet."""
     root = path.rstrip("/")
     try:
         log = spark.read.parquet(f"{root}/span={_newest_span(spark, root)}")
@@ -69,4 +83,4 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
         if schema is None or not has_no_files(error):
             raise
         return spark.createDataFrame([], schema)
-    return _latest(log, keys).drop("batch_id")
+    return combined(log, keys).drop("batch_id")

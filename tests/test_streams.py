@@ -13,7 +13,7 @@ from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming import jobs as J
 from crashlens.streaming import refresh
-from crashlens.streaming.changes import change_writer, latest_rows
+from crashlens.streaming.changes import added_up, change_writer, latest_rows
 from tests.micro import CHARGES, DAMAGES, PERSONS, UNITS, frame, micro_tables
 
 
@@ -178,6 +178,36 @@ def test_change_log_reads_only_its_newest_span(spark):
     assert latest_rows(spark, _scratch(), ["key"], "key long, value long").count() == 0
 
 
+def test_changes_that_add_up(spark):
+    path, total, flagged = _scratch(), Counter(), set()
+    write = change_writer(path, ["key"], 3, added_up)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):  # batches 3 and 6 are repeated, as after a failure
+        added = {key: batch_id + key for key in (None, 1, 2) if key and (key + batch_id) % 3} or {1: 7}
+        write(spark.createDataFrame([(key, n, n == 4) for key, n in added.items()], "key long, n long, flag boolean"), batch_id)
+        if (batch_id, total["batches"]) not in ((3, 4), (6, 7)):
+            total.update(added | {"batches": 1})
+            flagged |= {key for key, n in added.items() if n == 4}
+        rows = latest_rows(spark, path, ["key"], combined=added_up).collect()
+        assert {row.key: (row.n, row.flag) for row in rows} == {key: (n, key in flagged) for key, n in total.items() if key != "batches"}
+
+
+@pytest.mark.parametrize(
+    "start, tables",
+    [
+        (J.persons_dedup_stream, [S.PERSONS]),
+        (J.speed_charges_stream, [S.CHARGES]),
+        (J.crash_rollup_stream, [S.UNITS, S.PERSONS, S.CHARGES, S.DAMAGES]),
+    ],
+)
+def test_rows_and_keys_seen_are_not_held_in_memory(spark, micro, start, tables):
+    roots = {name: _scratch() for name in tables}
+    for name, root in roots.items():
+        _land(micro[name], root, 0)
+    query = start(*[J.table_stream(spark, f"{root}/part_*", name) for name, root in roots.items()], _scratch(), _scratch())
+    query.awaitTermination()
+    assert query.recentProgress and not any(progress.stateOperators for progress in query.recentProgress)
+
+
 def test_dedup_when_a_batch_was_partly_stored(spark, micro):
     persons, root, out = micro[S.PERSONS].select(*S.PERSONS_COLUMNS), _scratch(), _scratch()
     persons.where("CRASH_ID = 1").distinct().write.mode("append").parquet(out)
