@@ -196,6 +196,7 @@ def test_changes_that_add_up(spark):
     [
         (J.persons_dedup_stream, [S.PERSONS]),
         (J.speed_charges_stream, [S.CHARGES]),
+        (J.alcohol_zip_codes_stream, [S.UNITS, S.PERSONS]),
         (J.crash_rollup_stream, [S.UNITS, S.PERSONS, S.CHARGES, S.DAMAGES]),
     ],
 )
