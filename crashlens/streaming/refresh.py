@@ -23,6 +23,7 @@ from crashlens import schemas as S
 from crashlens.plans import analyses as A
 from crashlens.plans import reports as R
 from crashlens.plans.totals import added_up, crash_facts, crash_totals, results_from_totals, row_totals, union_all
+from crashlens.session import kept_table
 from crashlens.sources.tables import CrashTables, conform, read_table
 from crashlens.streaming.changes import has_no_files
 from crashlens.streaming.jobs import table_stream
@@ -99,14 +100,14 @@ def report_refresh_stream(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.persist()
+        # Stored by column, as later steps read few columns each; in memory, one task's part can be many times its file.
+        batch = kept_table(session, batch)
         landed = {row.table_name for row in batch.select("table_name").distinct().collect()}
         if landed:
             new = {table: batch.where(F.col("table_name") == table).select(f"{table}.*") for table in S.TABLE_NAMES}
             results = add_rows(session, f"{output_root.rstrip('/')}/{STATE}", batch_id, new)
             for n in {n for n, inputs in R.ANALYSIS_INPUTS.items() if inputs & landed} | R.missing_results(session, output_root):
                 R.store_result(results[n], output_root, n, output_fmt)
-        batch.unpersist()
 
     writer = union_all(arriving).writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -150,6 +150,21 @@ def test_report_refresh_rewrites_what_changed(spark, micro):
     assert got == _rows(R.answer_summary(R.analysis_results(micro_tables(spark))))
 
 
+def test_report_refresh_holds_no_rows_in_memory(spark, monkeypatch):
+    tables, plans, add_rows = micro_tables(spark).by_name(), [], refresh.add_rows
+
+    def noted(session, state, batch_id, new):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in new.values())
+        return add_rows(session, state, batch_id, new)
+
+    monkeypatch.setattr(refresh, "add_rows", noted)
+    roots = {name: _scratch() for name in tables}
+    for name, df in tables.items():
+        _land(df, roots[name], 0)
+    refresh.report_refresh_stream(spark, {name: f"{root}/part_*" for name, root in roots.items()}, _scratch(), _scratch()).awaitTermination()
+    assert plans and not any("InMemory" in plan for plan in plans)
+
+
 def test_totals_grow_by_what_each_part_adds(spark):
     tables, state = micro_tables(spark).by_name(), _scratch()
     parts = [("CRASH_ID % 3 = 0", "CRASH_ID % 3 <> 0"), ("CRASH_ID % 3 <> 0", "CRASH_ID % 2 = 0"), ("false", "CRASH_ID % 2 = 1 AND CRASH_ID % 3 = 0")]
