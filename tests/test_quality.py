@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens import schemas as S
+from crashlens.functions.columns import row_key
 from crashlens.plans import quality as Q
-from crashlens.sources.tables import load_folder
+from crashlens.sources.tables import CrashTables, load_folder
 
 
 def python_rows(folder, table):
@@ -67,6 +69,15 @@ def test_deduplicated_tables_and_csv_roundtrip(spark, folder):
         assert r.rows_written == r.rows_read == r.rows_equal == len(rows), r
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_round_trip_compares_small_keys(spark, small_folder, tmp_path):
+    plan = _plan(Q.csv_extract_roundtrip(spark, load_folder(spark, small_folder), str(tmp_path)))
+    assert "sha2(" in plan and "hashpartitioning(CRASH_ID" not in plan
+
+
 def test_load_crash_tables(spark, folder):
     got = {r.table_name: r.row_count for r in jobs.load_crash_tables(spark, folder).collect()}
     assert got == {t: len(python_rows(folder, t)[1]) for t in S.TABLE_NAMES}
