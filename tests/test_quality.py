@@ -78,6 +78,13 @@ def test_round_trip_compares_small_keys(spark, small_folder, tmp_path):
     assert "sha2(" in plan and "hashpartitioning(CRASH_ID" not in plan
 
 
+def test_distinct_rows_holds_no_whole_file(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (1, ""), (None, "a")], "id long, text string")
+    found = Q.distinct_rows(rows)
+    assert Counter(map(tuple, found.collect())) == {(1, None): 1, (1, ""): 1, (None, "a"): 1}
+    assert "Aggregate" not in _plan(found).rpartition("Exchange")[2]
+
+
 def test_load_crash_tables(spark, folder):
     got = {r.table_name: r.row_count for r in jobs.load_crash_tables(spark, folder).collect()}
     assert got == {t: len(python_rows(folder, t)[1]) for t in S.TABLE_NAMES}
