@@ -73,6 +73,17 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeats_are_found_by_small_keys(spark, small_folder):
+    # Rows made up to look alike once their fields stand side by side.
+    texts = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", ""), ("-1", ""), ("a,1", "b"), ("a", ",1b")]
+    rows = spark.createDataFrame([*texts, ("a", None), (None, None)], "one string, two string")
+    assert rows.groupBy(*row_key(rows)).count().count() == len(texts)
+    tables = CrashTables(load_folder(spark, small_folder).by_name() | {S.DAMAGES: rows})
+    counts = Q.repeated_rows(tables)
+    assert tuple(counts.where(F.col("table_name") == S.DAMAGES).first())[1:] == (11, 9, 2, 2)
+    assert "sha2(" in _plan(counts) and "hashpartitioning(CRASH_ID" not in _plan(counts)
+
+
 def test_round_trip_compares_small_keys(spark, small_folder, tmp_path):
     plan = _plan(Q.csv_extract_roundtrip(spark, load_folder(spark, small_folder), str(tmp_path)))
     assert "sha2(" in plan and "hashpartitioning(CRASH_ID" not in plan
