@@ -162,7 +162,7 @@ def test_report_refresh_holds_no_rows_in_memory(spark, monkeypatch):
     for name, df in tables.items():
         _land(df, roots[name], 0)
     refresh.report_refresh_stream(spark, {name: f"{root}/part_*" for name, root in roots.items()}, _scratch(), _scratch()).awaitTermination()
-    assert plans and not any("InMemory" in plan for plan in plans)
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
 
 
 def test_totals_grow_by_what_each_part_adds(spark):
