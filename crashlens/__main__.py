@@ -40,7 +40,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--table", action="append", default=[], type=table_and_path, metavar="TABLE=PATH", help="file or folder of one extract")
     parser.add_argument("--output", required=True, help="folder that receives result folders 1 to 10")
     parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "orc", "json"])
-    parser.add_argument("--one-line-records", action="store_true", help="CSV fields hold no line breaks, so large files can be read in parallel")
+    parser.add_argument("--one-line-records", action="store_true", help="CSV fields hold no line breaks, so files are split among tasks without a first pass over them")
     parser.add_argument("--output-format", default="csv", choices=["csv", "parquet", "orc", "json"])
     return parser.parse_args(argv)
 

@@ -7,6 +7,7 @@ import pytest
 
 from crashlens.plans import reports as R
 from crashlens.plans.quality import matching_rows
+from crashlens.sources import tables as T
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import ONE_LINE_RECORDS, CrashTables, MissingColumnError, load_folder, read_table, table_path
 
@@ -56,6 +57,33 @@ def test_large_files_are_split_on_request(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [True, False])
+def test_large_files_are_split_though_fields_hold_line_breaks(spark, tmp_path, monkeypatch, breaks, line_end):
+    # Made-up notes with all that can mislead a search for the ends of records.
+    notes = ["FENCE", "", '""', '5" PIPE', '"A ""B"", C"', '" padded "', "é", '"x""y"']
+    if breaks:
+        notes += ['"ONE\nTWO"', '"\n"', '"A ""\n"" B,\n3,""C"', '"A\r\n\n,"', '"' + "1,long\n" * 5_000 + '"']
+    for name in ("a,b.csv", "c d.csv"):
+        records = [f"{i},{notes[i % (len(notes) - 1)] if i % 500 else notes[-1]}" for i in range(1, 3_000)]
+        (tmp_path / name).write_bytes(line_end.join(["CRASH_ID,DAMAGED_PROPERTY", *records, ""]).encode())
+    whole = read_table(spark, str(tmp_path), "crash_damages", "csv")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    monkeypatch.setattr(T, "LARGE_FILE", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    hadoop.set("mapreduce.input.fileinputformat.split.maxsize", "10000")
+    try:
+        split = read_table(spark, str(tmp_path), "crash_damages", "csv")
+        assert split.rdd.getNumPartitions() > 4
+        assert split.schema == whole.schema
+        assert whole.count() == split.count() == 2 * 2_999
+        assert whole.exceptAll(split).isEmpty()
+    finally:
+        hadoop.unset("mapreduce.input.fileinputformat.split.maxsize")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_rows_match_as_often_as_they_occur(spark, small_folder):
     originals = load_folder(spark, small_folder)
     damages = spark.createDataFrame([(1, "A")] * 3 + [(2, None)], "CRASH_ID long, DAMAGED_PROPERTY string")
