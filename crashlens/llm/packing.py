@@ -26,8 +26,8 @@ from crashlens.llm.prefix_trie import text_slices
 
 #: Buckets of character triples, dimensions of the curve, and bits of each coordinate.
 BUCKETS, DIMENSIONS, BITS = 4096, 3, 20
-#: Pieces whose ids a worker keeps, and the longest piece worth keeping.
-KEPT_PIECES, KEPT_LENGTH = 500_000, 64
+#: Pieces whose ids a worker keeps: half of them are the latest, half those before.
+KEPT_PIECES = 500_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -100,6 +100,7 @@ class ByteTokenizer:
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.starts[spaced] = True
         self.kept: dict[str, bytes | None] = {}
+        self.before: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
         return self._ids(text).tobytes()
@@ -109,12 +110,15 @@ class ByteTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.kept) > KEPT_PIECES:
-            self.kept.clear()
+        """Makes ``kept`` hold all the pieces.  Those that come up again outlast those that don't."""
+        if len(self.kept) > KEPT_PIECES // 2:
+            self.kept, self.before = {}, self.kept
         new = []
         for piece in pieces:
             if piece not in self.kept:
-                if not piece or piece[0].isspace() or piece[-1].isspace():
+                if piece in self.before:
+                    self.kept[piece] = self.before[piece]
+                elif not piece or piece[0].isspace() or piece[-1].isspace():
                     self.kept[piece] = None  # its space doesn't stand alone
                 else:
                     new.append(piece)
@@ -129,13 +133,20 @@ class ByteTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as 32-bit integers."""
         cut = [None if any(map(text.__contains__, self.special)) else text.split(" ") for text in texts]
-        self._learn({piece for pieces in cut if pieces for piece in pieces[1:]})
+        different: set[str] = set()
+        for pieces in cut:
+            different.update(pieces[1:] if pieces else ())
+        self._learn(different)
         for text, pieces in zip(texts, cut, strict=True):
-            ids = [None] if pieces is None else [*map(self.kept.__getitem__, pieces[1:])]
-            if None in ids or pieces[0][-1:].isspace():
+            if pieces is None or pieces[0][-1:].isspace():
+                yield self.whole(text)
+                continue
+            try:
+                rest = b"".join(map(self.kept.__getitem__, pieces[1:]))
+            except TypeError:  # a piece without ids of its own
                 yield self.whole(text)
             else:
-                yield self.whole(pieces[0]) + b"".join(ids)
+                yield self.whole(pieces[0]) + rest
 
 
 _tokenizers: dict[str, ByteTokenizer] = {}

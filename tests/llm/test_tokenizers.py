@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from crashlens.llm import packing
 from crashlens.llm.packing import hilbert_keys, pack_documents
 from crashlens.llm.prefix_trie import encoding_digests
 from crashlens.llm.token_counts import token_counts
@@ -75,3 +76,15 @@ def test_empty_table(spark):
     assert token_counts(empty, path("word_bpe_49k.json")).count() == 0
     assert encoding_digests(empty, path("word_bpe_49k.json")).count() == 0
     assert pack_documents(empty, path("byte_bpe_50k.json")).count() == 0
+
+
+def test_frequent_pieces_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_PIECES", 20)
+    tokenizer, library = packing.ByteTokenizer(path("byte_bpe_50k.json")), Tokenizer.from_file(path("byte_bpe_50k.json"))
+    encoded, ids_of = [], tokenizer._ids
+    monkeypatch.setattr(tokenizer, "_ids", lambda text: encoded.extend(text.split(" ")) or ids_of(text))
+    for i in range(50):
+        text = f"A often {i}x {i}y {i}z often"  # words made up for this test
+        assert [*tokenizer.encode([text])] == [np.array(library.encode(text).ids, "<u4").tobytes()]
+        assert len(tokenizer.kept) + len(tokenizer.before) < 30
+    assert encoded.count("often") == 1
